@@ -81,3 +81,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder for one run of the job called ``name``."""
     root = ensure_checkpoint_dir(spark)
     return f"{root}/{_PACKAGE_FOLDER}/{name}/{uuid.uuid4().hex}"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Modules holding pandas functions call this at import, so executors need
+    only pandas and NumPy, not an installed copy of this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
