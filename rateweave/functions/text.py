@@ -19,10 +19,12 @@ BLANKS = "".join(chr(code) for code in range(0x21))
 # optional fraction (or a bare fraction), optional exponent.  Spark's cast also
 # accepts surrounding blanks, "NaN", "Infinity" and type suffixes; those are
 # treated as unparseable.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Stars in a feed line: digits with an optional ".digits" part.
-PLAIN_DECIMAL_PATTERN = r"^[0-9]+([.][0-9]+)?$"
+# Stars in a feed line: digits with an optional ".digits" part.  Patterns are
+# anchored with \A and \z because Java's $ also matches before a final line
+# terminator such as a trailing carriage return.
+PLAIN_DECIMAL_PATTERN = r"\A[0-9]+([.][0-9]+)?\z"
 
 
 def trim_blanks(col: Column | str) -> Column:

@@ -31,7 +31,7 @@ def typed_fields(parts: Column, schema: T.StructType) -> list[Column]:
         elif isinstance(spec.dataType, (T.DoubleType, T.FloatType)):
             typed = parse_number(value).cast(spec.dataType)
         elif isinstance(spec.dataType, (T.IntegerType, T.LongType)):
-            typed = F.when(value.rlike(r"^[+-]?[0-9]+$"), value.try_cast(spec.dataType))
+            typed = F.when(value.rlike(r"\A[+-]?[0-9]+\z"), value.try_cast(spec.dataType))
         else:
             typed = value.try_cast(spec.dataType)
         out.append(typed.alias(spec.name))
