@@ -23,7 +23,11 @@ from rateweave.sources.text import scan_result
 DETAILS = ["full_address", "categories"]
 RANKING_SCHEMA = T.StructType([T.StructField("business_id", T.StringType()),
                                T.StructField("avg_stars", T.DoubleType())])
-BY_AVERAGE = [F.col("avg_stars").desc_nulls_last(), F.col("business_id").asc()]
+
+
+def by_average() -> list:
+    """Ranking order: mean stars descending (nulls last), then id ascending."""
+    return [F.col("avg_stars").desc_nulls_last(), F.col("business_id").asc()]
 
 
 def review_averages(reviews: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def review_averages(reviews: DataFrame) -> DataFrame:
 def top_rated(reviews: DataFrame, k: int = 10) -> DataFrame:
     """The k businesses with the highest mean stars; ties by id ascending."""
     averages = review_averages(reviews).where(F.col("avg_stars").isNotNull())
-    return top_k(averages.select("business_id", "avg_stars"), BY_AVERAGE, k)
+    return top_k(averages.select("business_id", "avg_stars"), by_average(), k)
 
 
 def top_rated_ids(reviews: DataFrame, k: int = 10) -> DataFrame:
@@ -52,7 +56,7 @@ def top_rated_details(reviews: DataFrame, businesses: DataFrame, k: int = 10) ->
     ranked = top_rated(reviews, k)
     first = dedup_by_key(_rows_of_ranked(businesses, ranked, k), "business_id", DETAILS, keep="first")
     return (ranked.join(first, "business_id")
-            .select("business_id", *DETAILS, "avg_stars").orderBy(*BY_AVERAGE))
+            .select("business_id", *DETAILS, "avg_stars").orderBy(*by_average()))
 
 
 def top_rated_inner(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
@@ -88,7 +92,7 @@ def top_rated_outer(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> D
         "business_id",
         *[F.when(F.col("_found"), F.col(c)).otherwise(F.lit("")).alias(c) for c in DETAILS],
         F.coalesce(F.col("avg_stars"), F.lit(0.0)).alias("avg_stars"))
-    return top_k(result, BY_AVERAGE, k)
+    return top_k(result, by_average(), k)
 
 
 def top_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
@@ -114,7 +118,7 @@ def top_rated_per_state(reviews: DataFrame, businesses: DataFrame, k: int = 3) -
     located = last_rows_with_state(businesses)
     averages = review_averages(reviews).where(F.col("avg_stars").isNotNull())
     joined = located.join(averages, "business_id")
-    ranked = first_n_per_group(joined, "state", BY_AVERAGE, k)
+    ranked = first_n_per_group(joined, "state", by_average(), k)
     return ranked.select("state", F.col("rank").cast("int"), "business_id", "avg_stars", "n_reviews")
 
 
