@@ -21,6 +21,16 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = "^") -> DataFrame:
     return lines.withColumn("fields", split_fields("line", sep))
 
 
+def scan_fields(spark: SparkSession, path: str, names: list[str], sep: str = "^") -> DataFrame:
+    """Read lines into named positional text fields; a field the line lacks is null.
+
+    Trailing empty fields vanish, so an empty last field also reads back
+    null; an empty field before a non-empty one stays an empty string.
+    """
+    lines = scan_delimited(spark, path, sep)
+    return lines.select(*[F.get(F.col("fields"), i).alias(n) for i, n in enumerate(names)])
+
+
 def typed_fields(parts: Column, schema: T.StructType) -> list[Column]:
     """Positional fields cast to the schema: missing, empty or unparseable become null."""
     out = []
