@@ -43,8 +43,11 @@ def simple_lower(col: Column | str) -> Column:
 
 
 def contains_text(col: Column | str, text: str) -> Column:
-    """Literal, case-sensitive substring test; null input never matches."""
-    return F.coalesce(_col(col).contains(F.lit(text)), F.lit(False))
+    """Literal, case-sensitive substring test; null input gives null, which a filter drops.
+
+    Left unwrapped so that Spark pushes it into the Parquet scan.
+    """
+    return _col(col).contains(F.lit(text))
 
 
 def contains_text_ignore_case(col: Column | str, text: str) -> Column:

@@ -70,7 +70,8 @@ def top_rated_left(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> Da
     """Top k, each with its last directory row or empty details when it has none."""
     ranked = top_rated(reviews, k)
     rows = _rows_of_ranked(businesses, ranked, k)
-    return join_left_defaults(ranked, rows, "business_id", {"full_address": "", "categories": ""}, DETAILS)
+    joined = join_left_defaults(ranked, rows, "business_id", {"full_address": "", "categories": ""}, DETAILS)
+    return joined.orderBy(*by_average())
 
 
 def top_rated_outer(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:

@@ -68,7 +68,8 @@ def top_rated_in_region(reviews: DataFrame, businesses: DataFrame, regex: str =
     bags = _joined_bags(rows, ranked, k)
     return ranked.join(bags, "business_id").select(
         "business_id", "avg_stars", F.col("full_address_bag").alias("addresses"),
-        F.col("categories_bag").alias("categories"))
+        F.col("categories_bag").alias("categories")).orderBy(
+        F.col("avg_stars").desc_nulls_last(), F.col("business_id").asc())
 
 
 def most_joined_outside_region(reviews: DataFrame, businesses: DataFrame, regex: str = REGION,
@@ -82,7 +83,7 @@ def most_joined_outside_region(reviews: DataFrame, businesses: DataFrame, regex:
     bags = _joined_bags(rows, ranked, k)
     return ranked.join(bags, "business_id").select(
         "business_id", "n_rows", F.col("full_address_bag").alias("addresses"),
-        F.col("categories_bag").alias("categories"))
+        F.col("categories_bag").alias("categories")).orderBy(F.col("n_rows").desc(), F.col("business_id").asc())
 
 
 def review_tuples(reviews: DataFrame) -> DataFrame:
