@@ -38,12 +38,13 @@ def rating_cardinalities(ratings: DataFrame) -> DataFrame:
                                          "n_pairs": ["user_id", "item_id"]})
 
 
-def approx_rating_cardinalities(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_rating_cardinalities(ratings: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Exact row count and HyperLogLog++ estimates of distinct users, items and pairs.
 
-    With a relative standard deviation of 1%, an estimate falls within 5% of
-    the truth in far more than 99% of runs; each estimate is a fixed-size
-    sketch merged across tasks, so no distinct set is ever materialised.
+    ``rsd=0.015`` gives 2^13 registers, a standard error of about 1.2%, so an
+    estimate falls within 5% of the truth (over four standard errors) in far
+    more than 99% of runs.  Each estimate is a fixed-size sketch merged across
+    tasks, so no distinct set is ever materialised.
     """
     return ratings.agg(
         F.count(F.lit(1)).alias("n_rows"),
