@@ -35,6 +35,31 @@ def bounded_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
     return F.broadcast(df) if row_bound <= MAX_BROADCAST_ROWS else df
 
 
+def settle_small(df: DataFrame, row_bound: int) -> DataFrame:
+    """Evaluate a parameter-bounded result once and return it as a local relation.
+
+    A plan that uses a top-k list twice (to filter a large table and to join
+    the filtered rows back) would otherwise compute the ranking twice.  With
+    at most ``row_bound`` rows the result is brought to the driver once;
+    larger results are checkpointed to the shared folder instead.
+    """
+    if row_bound <= MAX_BROADCAST_ROWS:
+        return df.sparkSession.createDataFrame(df.collect(), df.schema)
+    return df.checkpoint()
+
+
+def filter_keys_in(df: DataFrame, col: str, keys: DataFrame, row_bound: int) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is among the keys of a bounded key table.
+
+    Small key sets become an ``IN`` list, which Parquet scans can use to skip
+    row groups; larger ones a semi join.
+    """
+    if row_bound <= MAX_BROADCAST_ROWS:
+        values = [r[0] for r in keys.select(col).distinct().collect()]
+        return df.where(F.col(col).isin(values))
+    return df.join(keys.select(col).distinct(), col, "left_semi")
+
+
 # --- projections and filters ------------------------------------------------
 
 def project_fields(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:

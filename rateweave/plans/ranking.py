@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rateweave.functions.text import state_code, trim_blanks
-from rateweave.operators.relational import (bounded_broadcast, dedup_by_key, first_n_per_group,
-                                            join_left_defaults, top_k)
+from rateweave.operators.relational import (dedup_by_key, filter_keys_in, first_n_per_group, join_left_defaults,
+                                            settle_small, top_k)
 from rateweave.plans.outputs import materialize, read_lines, write_lines
 from rateweave.sources.tables import read_table
 from rateweave.sources.text import scan_result
@@ -47,13 +47,18 @@ def top_rated_ids(reviews: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _rows_of_ranked(businesses: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
-    """Directory rows of the ranked ids only (semi join against ``k`` broadcast ids)."""
-    return businesses.join(bounded_broadcast(ranked.select("business_id"), k), "business_id", "left_semi")
+    """Directory rows of the ranked ids only (at most k ids, pushed into the scan)."""
+    return filter_keys_in(businesses, "business_id", ranked, k)
+
+
+def _settled_top(reviews: DataFrame, k: int) -> DataFrame:
+    """The top-k ranking computed once, so later uses do not aggregate the reviews again."""
+    return settle_small(top_rated(reviews, k), k)
 
 
 def top_rated_details(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
     """Top k by average, each with its first directory row; ids without one drop."""
-    ranked = top_rated(reviews, k)
+    ranked = _settled_top(reviews, k)
     first = dedup_by_key(_rows_of_ranked(businesses, ranked, k), "business_id", DETAILS, keep="first")
     return (ranked.join(first, "business_id")
             .select("business_id", *DETAILS, "avg_stars").orderBy(*by_average()))
@@ -61,14 +66,14 @@ def top_rated_details(reviews: DataFrame, businesses: DataFrame, k: int = 10) ->
 
 def top_rated_inner(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
     """Top k joined to all their directory rows, identical rows removed."""
-    ranked = top_rated(reviews, k)
-    joined = businesses.join(bounded_broadcast(ranked, k), "business_id")
+    ranked = _settled_top(reviews, k)
+    joined = _rows_of_ranked(businesses, ranked, k).join(ranked, "business_id")
     return joined.select("business_id", *DETAILS, "avg_stars").distinct()
 
 
 def top_rated_left(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
     """Top k, each with its last directory row or empty details when it has none."""
-    ranked = top_rated(reviews, k)
+    ranked = _settled_top(reviews, k)
     rows = _rows_of_ranked(businesses, ranked, k)
     joined = join_left_defaults(ranked, rows, "business_id", {"full_address": "", "categories": ""}, DETAILS)
     return joined.orderBy(*by_average())
@@ -101,8 +106,8 @@ def top_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 10) -> Data
     averages = (ratings.groupBy("item_id")
                 .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings"))
                 .where(F.col("avg_rating").isNotNull()))
-    ranked = top_k(averages, [F.col("avg_rating").desc(), F.col("item_id").asc()], k)
-    details = movies.join(bounded_broadcast(ranked.select("item_id"), k), "item_id", "left_semi")
+    ranked = settle_small(top_k(averages, [F.col("avg_rating").desc(), F.col("item_id").asc()], k), k)
+    details = filter_keys_in(movies, "item_id", ranked, k)
     return (ranked.join(details, "item_id", "left")
             .select("item_id", "avg_rating", "n_ratings", "title", "genres"))
 

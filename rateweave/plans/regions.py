@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rateweave.operators.relational import (bounded_broadcast, cogroup_bags, filter_matches, filter_not_matches,
-                                            top_k)
+from rateweave.operators.relational import (cogroup_bags, filter_keys_in, filter_matches, filter_not_matches,
+                                            settle_small, top_k)
 from rateweave.plans.outputs import read_lines
 from rateweave.session import fresh_dir
 from rateweave.sources.tables import read_table
@@ -40,16 +40,16 @@ def _joined_bags(rows: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
     Each distinct value is counted per id, multiplied by ``n_all`` and
     expanded in sorted order (ascending, nulls first).
     """
-    chosen = rows.join(bounded_broadcast(ranked.select("business_id", "n_all"), k), "business_id")
+    chosen = filter_keys_in(rows, "business_id", ranked, k).join(ranked.select("business_id", "n_all"),
+                                                                 "business_id")
+    counted = chosen.groupBy("business_id", *DETAILS, "n_all").agg(
+        (F.count(F.lit(1)) * F.col("n_all")).cast("int").alias("_r"))
 
-    def bag(col: str) -> DataFrame:
-        counted = chosen.groupBy("business_id", col, "n_all").agg(F.count(F.lit(1)).alias("_c"))
-        packed = counted.groupBy("business_id").agg(
-            F.sort_array(F.collect_list(F.struct(F.col(col).alias("v"), (F.col("_c") * F.col("n_all"))
-                                                 .cast("int").alias("r")))).alias("_b"))
-        return packed.select("business_id", F.flatten(F.transform("_b", lambda s: F.array_repeat(s["v"], s["r"])))
-                             .alias(col + "_bag"))
-    return bag("full_address").join(bag("categories"), "business_id")
+    def expanded(col: str) -> F.Column:
+        packed = F.sort_array(F.collect_list(F.struct(F.col(col).alias("v"), F.col("_r").alias("r"))))
+        return F.flatten(F.transform(packed, lambda s: F.array_repeat(s["v"], s["r"])))
+    return counted.groupBy("business_id").agg(expanded("full_address").alias("full_address_bag"),
+                                              expanded("categories").alias("categories_bag"))
 
 
 def top_rated_in_region(reviews: DataFrame, businesses: DataFrame, regex: str = REGION,
@@ -64,7 +64,7 @@ def top_rated_in_region(reviews: DataFrame, businesses: DataFrame, regex: str =
     per_id = _review_counts(reviews).join(present, "business_id", "left_semi")
     scored = per_id.select("business_id", "n_all",
                            F.try_divide(F.col("sum_stars"), F.col("n_stars")).alias("avg_stars"))
-    ranked = top_k(scored, [F.col("avg_stars").desc_nulls_last(), F.col("business_id").asc()], k)
+    ranked = settle_small(top_k(scored, [F.col("avg_stars").desc_nulls_last(), F.col("business_id").asc()], k), k)
     bags = _joined_bags(rows, ranked, k)
     return ranked.join(bags, "business_id").select(
         "business_id", "avg_stars", F.col("full_address_bag").alias("addresses"),
@@ -79,7 +79,7 @@ def most_joined_outside_region(reviews: DataFrame, businesses: DataFrame, regex:
     copies = rows.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_copies"))
     per_id = _review_counts(reviews).join(copies, "business_id")
     scored = per_id.select("business_id", "n_all", (F.col("n_stars") * F.col("n_copies")).alias("n_rows"))
-    ranked = top_k(scored, [F.col("n_rows").desc(), F.col("business_id").asc()], k)
+    ranked = settle_small(top_k(scored, [F.col("n_rows").desc(), F.col("business_id").asc()], k), k)
     bags = _joined_bags(rows, ranked, k)
     return ranked.join(bags, "business_id").select(
         "business_id", "n_rows", F.col("full_address_bag").alias("addresses"),
@@ -99,11 +99,10 @@ def reviews_with_businesses(reviews: DataFrame, businesses: DataFrame, regex: st
     n smallest), and only their rows are gathered into bags.
     """
     kept = filter_not_matches(businesses.select("business_id", *DETAILS), "full_address", regex)
-    ids = (reviews.select("business_id").union(kept.select("business_id")).distinct()
-           .orderBy("business_id").limit(n))
-    chosen = bounded_broadcast(ids, n)
-    left = review_tuples(reviews.join(chosen, "business_id", "left_semi"))
-    right = kept.join(chosen, "business_id", "left_semi")
+    ids = settle_small(reviews.select("business_id").union(kept.select("business_id")).distinct()
+                       .orderBy("business_id").limit(n), n)
+    left = review_tuples(filter_keys_in(reviews, "business_id", ids, n))
+    right = filter_keys_in(kept, "business_id", ids, n)
     return cogroup_bags(left, right, "business_id", "reviews", "businesses")
 
 
