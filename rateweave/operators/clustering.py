@@ -75,6 +75,11 @@ def assign(points: DataFrame, centroids: list[list[float]], previous: list[list[
         *points.columns, "_a.cluster_id", "_a.previous_id", "_a.distance")
 
 
+def kmeans_assign(points: DataFrame, centroids: list[list[float]], features: str = "features") -> DataFrame:
+    """Nearest centroid (ties to the lowest number) and distance for every point."""
+    return assign(points, centroids, None, features).drop("previous_id")
+
+
 def kmeans_seed(points: DataFrame, k: int, order_by: str = "item_id", features: str = "features") -> list[list[float]]:
     """The vectors of the k points first in ``order_by`` order (the k-th is cluster k-1)."""
     rows = points.orderBy(order_by).select(features).limit(k).collect()

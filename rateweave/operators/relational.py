@@ -150,6 +150,32 @@ def count_cardinalities(df: DataFrame, cols: dict[str, Sequence[str]]) -> DataFr
     return df.agg(*aggs)
 
 
+def vector_mean_by_key(df: DataFrame, key: str, vec: str, name: str = "mean") -> DataFrame:
+    """Element-wise mean of an ``array<double>`` column per key (a JVM-side summarizer)."""
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+    return df.groupBy(key).agg(vector_to_array(Summarizer.mean(array_to_vector(F.col(vec)))).alias(name),
+                               F.count(F.lit(1)).alias("n"))
+
+
+def vector_sum_by_key(df: DataFrame, key: str, vec: str, dim: int, weight: str | None = None,
+                      name: str = "sum") -> DataFrame:
+    """Element-wise (optionally weighted) sum of a fixed-length array column per key."""
+    w = F.col(weight) if weight else F.lit(1.0)
+    return df.groupBy(key).agg(F.array(*[F.sum(w * F.col(vec)[i]) for i in range(dim)]).alias(name))
+
+
+def gram_sums(vec: str, dim: int) -> list[Column]:
+    """Aggregates of the upper triangle (row-major) of the summed outer products."""
+    v = F.col(vec)
+    return [F.sum(v[a] * v[b]) for a in range(dim) for b in range(a, dim)]
+
+
+def gram_by_key(df: DataFrame, key: str, vec: str, dim: int, name: str = "gram") -> DataFrame:
+    """Per key, the upper triangle of the sum of outer products v v'."""
+    return df.groupBy(key).agg(F.array(*gram_sums(vec, dim)).alias(name))
+
+
 # --- joins ------------------------------------------------------------------
 
 def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -163,6 +189,17 @@ def join_semi(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], broadcas
     return fact.join(F.broadcast(dim_keys) if broadcast else dim_keys, on=_cols(on), how="left_semi")
 
 
+def join_broadcast_semi(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
+                        dim_row_bound: int | None = None) -> DataFrame:
+    """Semi join that broadcasts the dimension keys when their number is known to be small.
+
+    Without a bound the join is left to adaptive execution, which broadcasts
+    it at run time if the measured key table is small.
+    """
+    small = dim_row_bound is not None and dim_row_bound <= MAX_BROADCAST_ROWS
+    return join_semi(fact, dim, on, broadcast=small)
+
+
 def join_one_to_one(left: DataFrame, right: DataFrame, on: str, order_by: Sequence[str],
                     keep: str = "first", strict: bool = False) -> DataFrame:
     """Attach one right row per left key; unmatched left rows drop (or raise)."""
@@ -178,6 +215,27 @@ def join_lookup(fact: DataFrame, dim: DataFrame, on: str, order_by: Sequence[str
     return join_one_to_one(fact, dim, on, order_by, keep="last", strict=strict)
 
 
+def join_broadcast_lookup(fact: DataFrame, dim: DataFrame, on: str, order_by: Sequence[str],
+                          strict: bool = False, dim_row_bound: int | None = None) -> DataFrame:
+    """Map-side style lookup: the last dimension row per key, broadcast when bounded."""
+    one = dedup_by_key(dim, on, order_by, keep="last")
+    if strict:
+        _raise_on_missing(fact, one, on)
+    if dim_row_bound is not None:
+        one = bounded_broadcast(one, dim_row_bound)
+    return fact.join(one, on=on, how="inner")
+
+
+def join_broadcast_left(left: DataFrame, dim: DataFrame, on: str, defaults: dict[str, object],
+                        order_by: Sequence[str]) -> DataFrame:
+    """Every left row once with its last dimension row, or ``defaults`` when it has none.
+
+    The dimension is the build side of the left join; it is broadcast when
+    adaptive execution measures it small.
+    """
+    return join_left_defaults(left, dim, on, defaults, order_by)
+
+
 def join_left_defaults(left: DataFrame, dim: DataFrame, on: str, defaults: dict[str, object],
                        order_by: Sequence[str]) -> DataFrame:
     """Keep every left row once; a key without a dimension row takes ``defaults``.
