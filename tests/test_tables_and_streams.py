@@ -10,8 +10,9 @@ from rateweave.operators.keyed import (create_namespace, namespace_drop, table_c
 from rateweave.plans import feed, keyed
 from rateweave.sources.schemas import REVIEWS
 from rateweave.sources.tables import read_table
-from rateweave.streaming.feed_stream import (FeedFolders, current_table, feed_stream, ingest_feed_stream,
-                                             landed_rejected, landed_valid, upsert_feed_stream)
+from rateweave.streaming.feed_stream import (FeedFolders, current_table, current_totals, feed_stream,
+                                             ingest_feed_stream, landed_rejected, landed_valid, ranking_of,
+                                             ranking_of_totals, upsert_feed_stream)
 from tests.oracle import canonical
 
 
@@ -96,4 +97,8 @@ def test_upsert_stream_restart_equals_batch_merge(spark, small_dir, staged_feed,
     upsert_feed_stream(spark, feed_stream(spark, str(live), max_files_per_trigger=1), reviews, folders, k=10)
     (live / order[2].rsplit("/", 1)[1]).write_bytes(open(order[2], "rb").read())
     upsert_feed_stream(spark, feed_stream(spark, str(live), max_files_per_trigger=1), reviews, folders, k=10)
-    assert rows_of(current_table(spark, folders)) == rows_of(keyed.upsert_review_batch_job(spark, small_dir))
+    merged = keyed.upsert_review_batch_job(spark, small_dir)
+    assert rows_of(current_table(spark, folders)) == rows_of(merged)
+    assert rows_of(ranking_of_totals(current_totals(spark, folders), 10)) == rows_of(ranking_of(merged, 10))
+    latest = spark.read.parquet(folders.ranking + "/epoch=*")
+    assert latest.count() > 0
