@@ -19,7 +19,7 @@ from rateweave.operators.relational import (cogroup_bags, filter_keys_in, filter
 from rateweave.plans.outputs import read_lines
 from rateweave.session import fresh_dir
 from rateweave.sources.tables import read_table
-from rateweave.sources.text import bag_text, sink_nested
+from rateweave.sources.text import sink_nested
 
 DETAILS = ["full_address", "categories"]
 REGION = ".*, CA.*"

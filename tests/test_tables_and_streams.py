@@ -5,8 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from rateweave.operators.keyed import (create_namespace, namespace_drop, table_create, table_truncate,
-                                       table_upsert)
+from rateweave.operators.keyed import create_namespace, namespace_drop, table_truncate, table_upsert
 from rateweave.plans import feed, keyed
 from rateweave.sources.schemas import REVIEWS
 from rateweave.sources.tables import read_table
