@@ -44,6 +44,7 @@ def table_create(spark: SparkSession, name: str, schema: T.StructType, key: Sequ
 
 
 def table_key(spark: SparkSession, name: str) -> list[str]:
+    """Key columns of a keyed table, in key order."""
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
     return props[KEY_PROPERTY].split(",")
 
@@ -117,12 +118,15 @@ def table_partition_by(spark: SparkSession, name: str, col: str) -> str:
 
 
 def table_truncate(spark: SparkSession, name: str) -> None:
+    """Remove all rows and keep the table and its schema."""
     spark.sql(f"TRUNCATE TABLE {name}")
 
 
 def table_drop(spark: SparkSession, name: str) -> None:
+    """Remove the table from the catalog (its files go with a managed table)."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def namespace_drop(spark: SparkSession, namespace: str) -> None:
+    """Remove a namespace and every table in it."""
     spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")

@@ -73,14 +73,17 @@ def project_label(df: DataFrame, cols: Sequence[str], sep: str = " ", name: str
 
 
 def filter_arity(df: DataFrame, n: int, fields: str = "fields") -> DataFrame:
+    """Rows whose split ``fields`` array has exactly n entries."""
     return df.where(F.size(fields) == n)
 
 
 def filter_contains(df: DataFrame, col: str, text: str) -> DataFrame:
+    """Rows whose column contains the text (case-sensitive)."""
     return df.where(contains_text(col, text))
 
 
 def filter_contains_ci(df: DataFrame, col: str, text: str) -> DataFrame:
+    """Rows whose column contains the text, ignoring case."""
     return df.where(contains_text_ignore_case(col, text))
 
 
@@ -95,6 +98,7 @@ def filter_not_matches(df: DataFrame, col: str, regex: str) -> DataFrame:
 
 
 def filter_equals(df: DataFrame, col: str, value, negate: bool = False) -> DataFrame:
+    """Rows whose column equals (or, negated, differs from) a value."""
     cond = F.col(col) == F.lit(value)
     return df.where(~cond if negate else cond)
 
@@ -139,6 +143,7 @@ def collect_by_key(df: DataFrame, key: str | Sequence[str], cols: Sequence[str])
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Identical rows (or values of the given columns) once."""
     return (df if cols is None else df.select(*cols)).distinct()
 
 
@@ -296,6 +301,7 @@ def _raise_on_missing(left: DataFrame, right: DataFrame, on: str) -> None:
 # --- ranking ----------------------------------------------------------------
 
 def sort_rows(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """A total sort (a range-partitioned, parallel sort)."""
     return df.orderBy(*order_by)
 
 
@@ -305,6 +311,7 @@ def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
 
 
 def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column | str] | None = None) -> DataFrame:
+    """Any n rows, or the first n in the given order."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 

@@ -61,26 +61,50 @@ def approx_top_reviewed(reviews: DataFrame, share: float = 0.01, error: float =
 # --- jobs -------------------------------------------------------------------
 
 def business_review_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exact business id: review rows, distinct reviewers and mean stars.
+
+    Tables are read from ``data_dir``.
+    """
     return business_review_counts(read_table(spark, data_dir, "reviews"))
 
 
 def user_review_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: review rows, distinct businesses and mean stars given.
+
+    Tables are read from ``data_dir``.
+    """
     return user_review_stats(read_table(spark, data_dir, "reviews"))
 
 
 def repeat_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-business pairs reviewed under two or more review ids, with their star range.
+
+    Tables are read from ``data_dir``.
+    """
     return repeat_reviews(read_table(spark, data_dir, "reviews"))
 
 
 def rating_cardinalities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact counts of rows, users, items and user-item pairs.
+
+    Tables are read from ``data_dir``.
+    """
     return rating_cardinalities(read_table(spark, data_dir, "ratings"))
 
 
 def approx_rating_cardinalities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact row count and HyperLogLog++ estimates of distinct users, items and pairs.
+
+    Tables are read from ``data_dir``.
+    """
     return approx_rating_cardinalities(read_table(spark, data_dir, "ratings"))
 
 
 def approx_top_reviewed_job(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Businesses holding at least ``share`` of all review rows, with approximate counts.
+
+    Tables are read from ``data_dir``.
+    """
     return approx_top_reviewed(read_table(spark, data_dir, "reviews"), share)
 
 

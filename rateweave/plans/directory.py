@@ -119,30 +119,58 @@ def business_ids_at_job(spark: SparkSession, data_dir: str, text: str = "Palo Al
 
 
 def business_matches_at_job(spark: SparkSession, data_dir: str, text: str = "Palo Alto") -> DataFrame:
+    """Trimmed id and a constant 1 for each complete row whose address contains ``text``.
+
+    Tables are read from ``data_dir``.
+    """
     return business_matches_at(read_table(spark, data_dir, "businesses"), text)
 
 
 def search_businesses_job(spark: SparkSession, data_dir: str, text: str = "palo alto") -> DataFrame:
+    """Distinct ids with any address containing ``text``, ignoring case.
+
+    Tables are read from ``data_dir``.
+    """
     return search_businesses(read_table(spark, data_dir, "businesses"), text)
 
 
 def business_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One label per distinct row: id and details joined by single spaces, nulls left out.
+
+    Tables are read from ``data_dir``.
+    """
     return business_labels(read_table(spark, data_dir, "businesses"))
 
 
 def business_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids whose rows disagree: row count and number of distinct detail pairs.
+
+    Tables are read from ``data_dir``.
+    """
     return business_conflicts(read_table(spark, data_dir, "businesses"))
 
 
 def dedup_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trimmed id, the last copy, with the number of copies.
+
+    Tables are read from ``data_dir``.
+    """
     return dedup_businesses(read_table(spark, data_dir, "businesses"))
 
 
 def orphan_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business ids named by reviews but absent from the directory, with review counts.
+
+    Tables are read from ``data_dir``.
+    """
     return orphan_reviews(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "businesses"))
 
 
 def unreviewed_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory ids that no review names, with their row counts.
+
+    Tables are read from ``data_dir``.
+    """
     return unreviewed_businesses(read_table(spark, data_dir, "businesses"), read_table(spark, data_dir, "reviews"))
 
 
@@ -157,6 +185,10 @@ def ratings_at_job(spark: SparkSession, data_dir: str, text: str = "Stanford") -
 
 
 def ratings_at_lookup_job(spark: SparkSession, data_dir: str, text: str = "Stanford") -> DataFrame:
+    """As :func:`ratings_at`, on trimmed ids and testing only each id's last complete row.
+
+    Tables are read from ``data_dir``.
+    """
     return ratings_at_lookup(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "businesses"), text)
 
 

@@ -28,4 +28,5 @@ def write_lines(spark: SparkSession, df: DataFrame, name: str, sep: str = "\t")
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
+    """Text files read back as one string column."""
     return spark.read.text(path).select(F.col("value").alias(column))

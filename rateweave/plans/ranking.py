@@ -43,6 +43,7 @@ def top_rated(reviews: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_rated_ids(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """Ids of the k businesses with the highest mean stars."""
     return top_rated(reviews, k).select("business_id")
 
 
@@ -144,6 +145,10 @@ def state_review_summary(reviews: DataFrame, businesses: DataFrame) -> DataFrame
 # --- jobs -------------------------------------------------------------------
 
 def top_rated_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k businesses with the highest mean stars; ties by id ascending.
+
+    Tables are read from ``data_dir``.
+    """
     return top_rated(read_table(spark, data_dir, "reviews"), k)
 
 
@@ -164,26 +169,50 @@ def top_rated_details_job(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def top_rated_inner_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top k joined to all their directory rows, identical rows removed.
+
+    Tables are read from ``data_dir``.
+    """
     return top_rated_inner(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "businesses"), k)
 
 
 def top_rated_left_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top k, each with its last directory row or empty details when it has none.
+
+    Tables are read from ``data_dir``.
+    """
     return top_rated_left(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "businesses"), k)
 
 
 def top_rated_outer_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Join on trimmed ids first, then rank every id of either side.
+
+    Tables are read from ``data_dir``.
+    """
     return top_rated_outer(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "businesses"), k)
 
 
 def top_rated_movies_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k items with the highest mean rating, with their catalogue details.
+
+    Tables are read from ``data_dir``.
+    """
     return top_rated_movies(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"), k)
 
 
 def top_rated_per_state_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k best-averaged businesses of every state or province code.
+
+    Tables are read from ``data_dir``.
+    """
     return top_rated_per_state(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "businesses"), k)
 
 
 def state_review_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state code: businesses, reviewed businesses, reviews and mean stars.
+
+    Tables are read from ``data_dir``.
+    """
     return state_review_summary(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "businesses"))
 
 

@@ -87,6 +87,7 @@ def most_joined_outside_region(reviews: DataFrame, businesses: DataFrame, regex:
 
 
 def review_tuples(reviews: DataFrame) -> DataFrame:
+    """Review rows with stars as a whole number, the form used in review bags."""
     return reviews.select("review_id", "user_id", "business_id",
                           F.col("stars").cast("int").alias("stars"))
 
@@ -142,21 +143,37 @@ def top_rated_in_region_job(spark: SparkSession, data_dir: str, regex: str = REG
 
 def most_joined_outside_region_job(spark: SparkSession, data_dir: str, regex: str = REGION,
                                    k: int = 10) -> DataFrame:
+    """Top k ids outside the region by joined rows with stars (directory copies count).
+
+    Tables are read from ``data_dir``.
+    """
     return most_joined_outside_region(read_table(spark, data_dir, "reviews"),
                                       read_table(spark, data_dir, "businesses"), regex, k)
 
 
 def reviews_with_businesses_job(spark: SparkSession, data_dir: str, regex: str = REGION, n: int = 5) -> DataFrame:
+    """Cogroup of reviews with directory rows outside the region, for the n smallest ids.
+
+    Tables are read from ``data_dir``.
+    """
     return reviews_with_businesses(read_table(spark, data_dir, "reviews"),
                                    read_table(spark, data_dir, "businesses"), regex, n)
 
 
 def cogroup_bag_sizes_job(spark: SparkSession, data_dir: str, regex: str = REGION) -> DataFrame:
+    """Full cogroup of reviews with directory rows outside the region, as bag sizes.
+
+    Tables are read from ``data_dir``.
+    """
     return cogroup_bag_sizes(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "businesses"), regex)
 
 
 def most_reviewed_outside_region_job(spark: SparkSession, data_dir: str, regex: str = WIDE_REGION,
                                      k: int = 5) -> DataFrame:
+    """Top k distinct directory rows outside the region by the id's true review count.
+
+    Tables are read from ``data_dir``.
+    """
     return most_reviewed_outside_region(read_table(spark, data_dir, "reviews"),
                                         read_table(spark, data_dir, "businesses"), regex, k)
 

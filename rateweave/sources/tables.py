@@ -8,6 +8,7 @@ from rateweave.sources.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a table named ``name`` inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -79,6 +79,7 @@ def as_text(col: Column) -> Column:
 
 
 def delimited_line(df: DataFrame, sep: str = "\t") -> Column:
+    """All columns of a row joined by a separator, nulls written empty."""
     return F.concat_ws(sep, *[as_text(F.col(c)) for c in df.columns])
 
 
