@@ -104,8 +104,12 @@ def cluster_means(assigned: DataFrame, k: int, dim: int, features: str = "featur
 
 
 def kmeans_fit(points: DataFrame, k: int = 10, max_iter: int = 100, features: str = "features",
-               order_by: str = "item_id") -> KMeansModel:
-    """Lloyd's iterations from the first k points, until assignments repeat."""
+               order_by: str = "item_id", on_round=None) -> KMeansModel:
+    """Lloyd's iterations from the first k points, until assignments repeat.
+
+    ``on_round(round, centroids, changed)`` is called after each round with
+    the updated centroids and the number of points whose cluster changed.
+    """
     cached = points.select(order_by, features).persist()
     try:
         start = kmeans_seed(cached, k, order_by, features)
@@ -117,6 +121,8 @@ def kmeans_fit(points: DataFrame, k: int = 10, max_iter: int = 100, features: st
             assigned = assign(cached, current, previous, features)
             means, changed = cluster_means(assigned, k, dim, features)
             previous, current = current, means
+            if on_round is not None:
+                on_round(rounds, means, changed)
             if rounds > 1 and changed == 0:
                 converged = True
                 break
