@@ -98,3 +98,12 @@ def test_vectors_round_trip_keeps_short_rows(spark, tmp_path):
     (tmp_path / "v" / "part.txt").write_text("1 1.0 2.5 0\n2 3\n")
     got = {r.item_id: r.features for r in scan_vectors(spark, str(tmp_path / "v")).collect()}
     assert got == {"1": [1.0, 2.5, 0.0], "2": [3.0]}
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    from rateweave.__main__ import main, resolve
+    from rateweave.plans import ranking
+    assert resolve("ranking.top_rated") is ranking.top_rated_job
+    out = str(tmp_path / "top")
+    main(["ranking.top_rated", f"{data_root}/sf0.001", "--out", out, "--param", "k=3"])
+    assert spark.read.parquet(out).count() == 3
