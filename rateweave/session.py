@@ -47,22 +47,23 @@ def build_session(master: str = "local[*]", app_name: str = "rateweave",
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared work folder, setting one only where none is configured.
 
-    On a single-machine (``local``) session without a setting, a fresh
-    temporary folder is used.  On a cluster the setting is required.
+    The folder is ``spark.checkpoint.dir`` or, failing that, the checkpoint
+    folder already set on the SparkContext.  On a single-machine (``local``)
+    session with neither, ``fallback`` (or a fresh temporary folder) becomes
+    the context's checkpoint folder.  On a cluster the setting is required.
     """
     current = _configured_dir(spark)
     if current:
         return current
-    master = spark.sparkContext.master
+    context = spark.sparkContext
     if fallback is None:
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder that every "
                 "executor can reach before running rateweave jobs on a cluster")
         fallback = tempfile.mkdtemp(prefix="rateweave-")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback.rstrip("/")
+    context.setCheckpointDir(fallback)
+    return _configured_dir(spark) or fallback.rstrip("/")
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
@@ -70,11 +71,13 @@ def _configured_dir(spark: SparkSession) -> str | None:
         value = spark.conf.get("spark.checkpoint.dir", None)
     except Exception:
         value = None
+    context = spark.sparkContext
     if value:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(value)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(value)
         return value.rstrip("/")
-    return None
+    existing = context.getCheckpointDir()
+    return existing.rstrip("/") if existing else None
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
