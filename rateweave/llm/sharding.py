@@ -29,6 +29,11 @@ def shard_rows(rows: DataFrame, key: str, order_by: list[str], shards: int, seed
                     F.floor(F.col("_place") / shards).cast("long").alias("slot")))
 
 
+def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
+    """Whole documents with their ``shard`` and ``slot``; texts are shuffled once."""
+    return shard_rows(docs, "doc_id", ["doc_id", "text"], shards)
+
+
 def text_facts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id of each document with the size and checksum of its text; the text itself stays behind."""
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
