@@ -31,25 +31,40 @@ COVER = (0, 1, 4, 14, 16)  # the differences of these, modulo 21, are all remain
 Runs = Callable[[str | None, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def _per_text(keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row for each text with all its places."""
+def _packed(keys: np.ndarray, places: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Texts' keys and places as arrays, one row for each part of the range of keys."""
+    part = keys.view(np.uint64) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    numbers, first = np.unique(part[order], return_index=True)
+    own = np.split(order, first[1:]) if len(first) else []
+    return pa.RecordBatch.from_arrays(
+        [pa.array(numbers.astype(np.int32)), pa.array([keys[o].tobytes() for o in own], pa.binary()),
+         pa.array([places[o].tobytes() for o in own], pa.binary())], ["part", "keys", "places"])
+
+
+def _per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text with all its places, from all packed rows of a part."""
+    rows = [row for batch in batches for row in zip(batch.column("keys").to_pylist(), batch.column("places").to_pylist(),
+                                                   strict=True)]
+    keys = np.frombuffer(b"".join(row[0] for row in rows), np.int64)
+    places = np.frombuffer(b"".join(row[1] for row in rows), np.int32)
     order = np.argsort(keys, kind="stable")
-    keys, places = keys[order], places[order]
-    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)) if len(keys) else np.empty(0, np.int64)
-    ends = pa.array(np.append(first, len(keys)).astype(np.int32))
-    return pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.ListArray.from_arrays(ends, pa.array(places))],
-                                      ["key", "places"])
+    keys, first = np.unique(keys[order], return_index=True)
+    ends = pa.array(np.append(first, len(places)).astype(np.int32))
+    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.ListArray.from_arrays(ends, pa.array(places[order]))],
+                                     ["key", "places"])
 
 
 def repeated_runs(texts: DataFrame, runs: Runs, parts: int) -> DataFrame:
     """``key`` and ``places`` of all runs of words that start at more than one place in ``texts``.
 
     ``texts`` has the columns ``key``, ``text`` and ``places``; ``runs``
-    returns the places and codes of the runs to look at in one text.  A result
-    may be spread over several rows of a key.
+    returns the places and codes of the runs to look at in one text.  Texts
+    without such runs have no row.
 
     Codes are packed into arrays, one per batch of texts and part of the
-    range of codes, so the shuffle moves few, dense rows.  A run that
+    range of codes, so the shuffle moves few, dense rows, and so do the
+    places on their way back to the texts.  A run that
     repeats within a batch is known to repeat: its places need no
     further check, and only one of its codes travels on.  So even a passage
     that most texts share sends one code per batch.
@@ -94,7 +109,7 @@ def repeated_runs(texts: DataFrame, runs: Runs, parts: int) -> DataFrame:
                 columns[2].append(np.cumsum(np.frombuffer(keys, np.int64)))
                 columns[3].append(np.frombuffer(places, np.int32))
                 if told_keys:
-                    yield _per_text(np.frombuffer(told_keys, np.int64), np.frombuffer(told_places, np.int32))
+                    yield _packed(np.frombuffer(told_keys, np.int64), np.frombuffer(told_places, np.int32), parts)
         if columns[0]:
             codes, known, keys, places = (np.concatenate(column) for column in columns)
             order = np.argsort(codes, kind="stable")
@@ -102,11 +117,12 @@ def repeated_runs(texts: DataFrame, runs: Runs, parts: int) -> DataFrame:
             repeated = known.copy()
             repeated[order[1:]] |= same
             repeated[order[:-1]] |= same
-            yield _per_text(keys[repeated], places[repeated])
+            yield _packed(keys[repeated], places[repeated], parts)
 
-    packed = texts.select("key", "text", "places").mapInArrow(
+    packed = texts.mapInArrow(
         pack, "part int, codes binary, known binary, keys binary, places binary, known_keys binary, known_places binary")
-    return packed.repartition(parts, "part").mapInArrow(meet, "key bigint, places array<int>")
+    repeated = packed.repartition(parts, "part").mapInArrow(meet, "part int, keys binary, places binary")
+    return repeated.repartition(parts, "part").mapInArrow(_per_text, "key bigint, places array<int>")
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame:
@@ -158,16 +174,13 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
                  pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
     # Rows that agree in id and text share a key and, as they must, a result.
+    # Both joins below read the same three columns, so that Spark shuffles the texts only once.
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
 
-    def with_places(found: DataFrame) -> DataFrame:
-        each = found.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
-        return texts.join(each, "key", "left")
-
     anchored = repeated_runs(texts.withColumn("places", F.lit(None).cast("array<int>")), anchors, parts)
-    repeated = repeated_runs(with_places(anchored), windows, parts)
+    repeated = repeated_runs(texts.join(anchored, "key", "left"), windows, parts)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return with_places(repeated).mapInArrow(cut, f"doc_id {id_type}, n_words bigint, n_removed bigint, kept string")
+    return texts.join(repeated, "key", "left").mapInArrow(cut, f"doc_id {id_type}, n_words bigint, n_removed bigint, kept string")
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
