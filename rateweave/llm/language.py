@@ -35,9 +35,10 @@ def trigram_counts(text: str) -> np.ndarray:
 
 def codewords(languages: int, seed: int = 0) -> np.ndarray:
     """A row of +1 and -1 per language: all ways to split up to seven languages in two, else random even splits."""
+    if languages < 2:
+        return np.empty((languages, 0))
     if languages <= 7:
-        splits = [(1, *rest) for rest in product((1, -1), repeat=max(languages - 1, 0)) if -1 in rest]
-        return np.array(splits, np.float64).reshape(-1, languages).T
+        return np.array([(1, *rest) for rest in product((1, -1), repeat=languages - 1) if -1 in rest], np.float64).T
     even = np.where(np.arange(languages) % 2, 1.0, -1.0)
     random = np.random.default_rng(seed)
     return np.column_stack([random.permutation(even) for _ in range(int(15 * np.log2(languages)))])
@@ -54,7 +55,8 @@ class LanguageModel:
         means = [side.T @ shares / side.sum(axis=0)[:, None] for side in sides]
         self.weights = np.log(means[0] / means[1]).T
         # A split counts by how clearly it tells even its closest languages apart.
-        self.trust = np.maximum((self.codes * (shares @ self.weights)).min(axis=0), 1e-6) if self.codes.size else np.empty(0)
+        clearness = self.codes * (shares @ self.weights)
+        self.trust = np.maximum(clearness.min(axis=0, initial=np.inf), 1e-6)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and how clearly it beats the next one: 0 for a tie, 1 for no rival."""
