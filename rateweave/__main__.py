@@ -5,7 +5,7 @@
 
 The job is ``rateweave.plans.<module>.<name>_job`` (or, for ``feed_stream``,
 ``rateweave.streaming.feed_stream.<name>_job``).  Extra ``--param key=value``
-options are passed to the job as keyword arguments (numbers are converted).
+options are passed to the job as keyword arguments of the types it declares.
 The result is written as Parquet to ``--out`` or printed.
 """
 
@@ -13,15 +13,24 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import typing
+from collections.abc import Callable
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
-    return text
+def typed(job: Callable, params: dict[str, str]) -> dict[str, object]:
+    """Parameters converted to the types that the job declares; commas separate the values of a list."""
+    declared = typing.get_type_hints(job)
+
+    def value(text: str, kind):
+        parts = typing.get_args(kind)
+        if typing.get_origin(kind) in (list, tuple, typing.get_origin(typing.Sequence[str])):
+            return [value(part, parts[0]) for part in text.split(",")]
+        kinds = parts or (kind,)
+        return next((k(text) for k in (int, float) if k in kinds), text)
+    unknown = params.keys() - declared.keys()
+    if unknown:
+        raise SystemExit(f"unknown parameter: {', '.join(sorted(unknown))}")
+    return {name: value(text, declared[name]) for name, text in params.items()}
 
 
 def resolve(job: str):
@@ -36,14 +45,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
-    parser.add_argument("--master", default=None, help="Spark master (default: the session's own)")
+    parser.add_argument("--master", default=None, help="Spark master (default: what spark-submit or the configuration says)")
     parser.add_argument("--param", action="append", default=[], help="key=value passed to the job")
     args = parser.parse_args(argv)
 
     from rateweave.session import build_session
-    spark = build_session(args.master or "local[*]")
+    spark = build_session(args.master)
     params = dict(p.split("=", 1) for p in args.param)
-    result = resolve(args.job)(spark, args.data_dir, **{k: _value(v) for k, v in params.items()})
+    job = resolve(args.job)
+    result = job(spark, args.data_dir, **typed(job, params))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

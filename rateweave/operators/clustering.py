@@ -42,6 +42,8 @@ class KMeansModel:
     centroids: list[list[float]]
     rounds: int
     converged: bool
+    # What the last round assigned points to; ``centroids`` are the means of the members found then.
+    assigned_to: list[list[float]]
 
 
 def _nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,11 +128,26 @@ def kmeans_fit(points: DataFrame, k: int = 10, max_iter: int = 100, features: st
             if rounds > 1 and changed == 0:
                 converged = True
                 break
-        return KMeansModel(current, rounds, converged)
+        return KMeansModel(current, rounds, converged, previous)
     finally:
         cached.unpersist()
 
 
+def final_members(points: DataFrame, model: KMeansModel, features: str = "features") -> DataFrame:
+    """Points with the cluster the last round put them in and the distance to that cluster's mean.
+
+    Differs from :func:`assign` only if the fit stopped before assignments repeated.
+    """
+    assigned_to, centroids = np.asarray(model.assigned_to, dtype=float), np.asarray(model.centroids, dtype=float)
+
+    def run(vectors: pd.Series) -> pd.DataFrame:
+        x = np.stack(vectors.to_numpy()) if len(vectors) else np.empty((0, centroids.shape[1]))
+        own = _nearest(x, assigned_to)[0]
+        return pd.DataFrame({"cluster_id": own.astype("int32"), "distance": np.linalg.norm(x - centroids[own], axis=1)})
+    udf = F.pandas_udf(run, "cluster_id int, distance double")
+    return points.withColumn("_a", udf(F.col(features))).select(*points.columns, "_a.cluster_id", "_a.distance")
+
+
 def centroid_report(assigned: DataFrame, model: KMeansModel) -> DataFrame:
     """Per cluster 0..k-1: member count, centroid and sum of squared distances."""
     spark = assigned.sparkSession

@@ -65,7 +65,7 @@ def table_upsert(spark: SparkSession, name: str, updates: DataFrame, order_by: S
     Among incoming rows of one key the greatest ``order_by`` values win (they
     may name extra columns of ``updates`` that the table does not store);
     among stored rows, the table's own greatest values.  The merged rows are
-    written to a staging folder, then replace the table in one overwrite.
+    written once, into a new table that then takes the old one's name.
     """
     key = table_key(spark, name)
     stored = spark.table(name)
@@ -78,10 +78,12 @@ def table_upsert(spark: SparkSession, name: str, updates: DataFrame, order_by: S
     merged = (current.unionByName(incoming).groupBy(*key)
               .agg(F.max(F.struct(*rank)).alias("_row"))
               .select(*[F.col(c) if c in key else F.col("_row")[c].alias(c) for c in columns]))
-    staging = fresh_dir(spark, "staging")
-    merged.write.mode("errorifexists").parquet(staging)
-    spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT {', '.join(f'`{c}`' for c in columns)} "
-              f"FROM parquet.`{staging}`")
+    following = f"{name}_next"
+    layout = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    table_create(spark, following, stored.schema, key, partition_by=layout[0] if layout else None)
+    merged.select(*columns).write.insertInto(following)
+    table_drop(spark, name)
+    spark.sql(f"ALTER TABLE {following} RENAME TO {name}")
 
 
 def table_get(spark: SparkSession, name: str, key_values: dict[str, object]) -> DataFrame:
@@ -109,11 +111,8 @@ def table_partition_by(spark: SparkSession, name: str, col: str) -> str:
     target = f"{name}_by_{col}"
     schema = spark.table(name).schema
     table_create(spark, target, schema, table_key(spark, name), partition_by=col)
-    staging = fresh_dir(spark, "staging")
-    spark.table(name).write.mode("errorifexists").parquet(staging)
-    ordered = [f.name for f in spark.table(target).schema.fields]
-    spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT {', '.join(f'`{c}`' for c in ordered)} "
-              f"FROM parquet.`{staging}`")
+    columns = spark.table(target).columns
+    spark.table(name).select(*columns).write.insertInto(target)
     return target
 
 

@@ -21,43 +21,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateweave.functions.text import contains_text, contains_text_ignore_case, full_match
-
-# Largest row count for which a parameter-bounded side is hinted for broadcast.
-MAX_BROADCAST_ROWS = 100_000
-
+from rateweave.session import store
 
 def _cols(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-def bounded_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
-    """Hint a broadcast for a side known to hold at most ``row_bound`` rows."""
-    return F.broadcast(df) if row_bound <= MAX_BROADCAST_ROWS else df
-
-
-def settle_small(df: DataFrame, row_bound: int) -> DataFrame:
-    """Evaluate a parameter-bounded result once and return it as a local relation.
+def settle(df: DataFrame) -> DataFrame:
+    """Evaluate a ranking once and store it.
 
-    A plan that uses a top-k list twice (to filter a large table and to join
-    the filtered rows back) would otherwise compute the ranking twice.  With
-    at most ``row_bound`` rows the result is brought to the driver once;
-    larger results are checkpointed to the shared folder instead.
+    A plan that uses it twice (to filter a large table and to join the
+    filtered rows back) would otherwise compute it twice.  Spark knows the
+    size of the stored rows and joins them accordingly.
     """
-    if row_bound <= MAX_BROADCAST_ROWS:
-        return df.sparkSession.createDataFrame(df.collect(), df.schema)
-    return df.checkpoint()
+    return store(df, "ranked")
 
 
-def filter_keys_in(df: DataFrame, col: str, keys: DataFrame, row_bound: int) -> DataFrame:
-    """Rows of ``df`` whose ``col`` is among the keys of a bounded key table.
-
-    Small key sets become an ``IN`` list, which Parquet scans can use to skip
-    row groups; larger ones a semi join.
-    """
-    if row_bound <= MAX_BROADCAST_ROWS:
-        values = [r[0] for r in keys.select(col).distinct().collect()]
-        return df.where(F.col(col).isin(values))
-    return df.join(keys.select(col).distinct(), col, "left_semi")
+def filter_keys_in(df: DataFrame, col: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is among the keys of another table."""
+    return df.join(keys.select(col), col, "left_semi")
 
 
 # --- projections and filters ------------------------------------------------
@@ -188,21 +170,18 @@ def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return left.join(right, on=_cols(on), how="inner")
 
 
-def join_semi(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], broadcast: bool = False) -> DataFrame:
-    """Fact rows whose key occurs in ``dim``; never multiplies fact rows."""
-    dim_keys = dim.select(*_cols(on)).distinct()
-    return fact.join(F.broadcast(dim_keys) if broadcast else dim_keys, on=_cols(on), how="left_semi")
+def join_semi(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Fact rows whose key occurs in ``dim``; never multiplies fact rows.
 
+    The keys are not made distinct first: that would keep adaptive execution
+    from splitting the partition of a key that most fact rows share.
+    """
+    return fact.join(dim.select(*_cols(on)), on=_cols(on), how="left_semi")
 
-def join_broadcast_semi(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
-                        dim_row_bound: int | None = None) -> DataFrame:
-    """Semi join that broadcasts the dimension keys when their number is known to be small.
 
-    Without a bound the join is left to adaptive execution, which broadcasts
-    it at run time if the measured key table is small.
-    """
-    small = dim_row_bound is not None and dim_row_bound <= MAX_BROADCAST_ROWS
-    return join_semi(fact, dim, on, broadcast=small)
+def join_broadcast_semi(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """:func:`join_semi`; adaptive execution broadcasts the keys where it measures them small."""
+    return join_semi(fact, dim, on)
 
 
 def join_one_to_one(left: DataFrame, right: DataFrame, on: str, order_by: Sequence[str],
@@ -221,13 +200,11 @@ def join_lookup(fact: DataFrame, dim: DataFrame, on: str, order_by: Sequence[str
 
 
 def join_broadcast_lookup(fact: DataFrame, dim: DataFrame, on: str, order_by: Sequence[str],
-                          strict: bool = False, dim_row_bound: int | None = None) -> DataFrame:
-    """Map-side style lookup: the last dimension row per key, broadcast when bounded."""
+                          strict: bool = False) -> DataFrame:
+    """The last dimension row per key; adaptive execution broadcasts these where it measures them small."""
     one = dedup_by_key(dim, on, order_by, keep="last")
     if strict:
         _raise_on_missing(fact, one, on)
-    if dim_row_bound is not None:
-        one = bounded_broadcast(one, dim_row_bound)
     return fact.join(one, on=on, how="inner")
 
 

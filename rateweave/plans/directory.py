@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateweave.functions.text import contains_text, contains_text_ignore_case, trim_blanks
-from rateweave.operators.relational import dedup_by_key, join_semi, number_rows
+from rateweave.operators.relational import dedup_by_key, join_semi, number_rows, settle
 from rateweave.plans.outputs import materialize, read_lines
 from rateweave.session import fresh_dir
 from rateweave.sources.tables import read_table
@@ -97,7 +97,8 @@ def ratings_at_lookup(reviews: DataFrame, businesses: DataFrame, text: str = "St
     """As :func:`ratings_at`, on trimmed ids and testing only each id's last complete row."""
     usable = complete_rows(businesses).select(trim_blanks("business_id").alias("business_id"), *DETAILS)
     last = dedup_by_key(usable, "business_id", DETAILS, keep="last")
-    qualifying = last.where(contains_text("full_address", text)).select("business_id")
+    # Stored first: joined straight to the grouping above, a business with very many reviews could not be split.
+    qualifying = settle(last.where(contains_text("full_address", text)).select("business_id"))
     keyed = reviews.select(trim_blanks("business_id").alias("business_id"), "user_id", "stars")
     return join_semi(keyed, qualifying, "business_id").select("user_id", "stars")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateweave.session import fresh_dir
+from rateweave.session import fresh_dir, store
 from rateweave.sources.text import sink_delimited
 
 
@@ -15,9 +15,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     Later actions on the returned DataFrame read the stored rows instead of
     recomputing the plan, and its lineage is cut.
     """
-    path = fresh_dir(spark, name) + "/result"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return store(df, name)
 
 
 def write_lines(spark: SparkSession, df: DataFrame, name: str, sep: str = "\t") -> str:

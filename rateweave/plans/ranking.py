@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from rateweave.functions.text import state_code, trim_blanks
 from rateweave.operators.relational import (dedup_by_key, filter_keys_in, first_n_per_group, join_left_defaults,
-                                            settle_small, top_k)
+                                            settle, top_k)
 from rateweave.plans.outputs import materialize, read_lines, write_lines
 from rateweave.sources.tables import read_table
 from rateweave.sources.text import scan_result
@@ -49,12 +49,12 @@ def top_rated_ids(reviews: DataFrame, k: int = 10) -> DataFrame:
 
 def _rows_of_ranked(businesses: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
     """Directory rows of the ranked ids only (at most k ids, pushed into the scan)."""
-    return filter_keys_in(businesses, "business_id", ranked, k)
+    return filter_keys_in(businesses, "business_id", ranked)
 
 
 def _settled_top(reviews: DataFrame, k: int) -> DataFrame:
     """The top-k ranking computed once, so later uses do not aggregate the reviews again."""
-    return settle_small(top_rated(reviews, k), k)
+    return settle(top_rated(reviews, k))
 
 
 def top_rated_details(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
@@ -107,8 +107,8 @@ def top_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 10) -> Data
     averages = (ratings.groupBy("item_id")
                 .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings"))
                 .where(F.col("avg_rating").isNotNull()))
-    ranked = settle_small(top_k(averages, [F.col("avg_rating").desc(), F.col("item_id").asc()], k), k)
-    details = filter_keys_in(movies, "item_id", ranked, k)
+    ranked = settle(top_k(averages, [F.col("avg_rating").desc(), F.col("item_id").asc()], k))
+    details = filter_keys_in(movies, "item_id", ranked)
     return (ranked.join(details, "item_id", "left")
             .select("item_id", "avg_rating", "n_ratings", "title", "genres"))
 

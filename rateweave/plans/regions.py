@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rateweave.operators.relational import (cogroup_bags, filter_keys_in, filter_matches, filter_not_matches,
-                                            settle_small, top_k)
+from rateweave.operators.relational import (cogroup_bags, filter_keys_in, filter_matches, filter_not_matches, join_inner,
+                                            settle, top_k)
 from rateweave.plans.outputs import read_lines
 from rateweave.session import fresh_dir
 from rateweave.sources.tables import read_table
@@ -40,7 +40,7 @@ def _joined_bags(rows: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
     Each distinct value is counted per id, multiplied by ``n_all`` and
     expanded in sorted order (ascending, nulls first).
     """
-    chosen = filter_keys_in(rows, "business_id", ranked, k).join(ranked.select("business_id", "n_all"),
+    chosen = filter_keys_in(rows, "business_id", ranked).join(ranked.select("business_id", "n_all"),
                                                                  "business_id")
     counted = chosen.groupBy("business_id", *DETAILS, "n_all").agg(
         (F.count(F.lit(1)) * F.col("n_all")).cast("int").alias("_r"))
@@ -64,7 +64,7 @@ def top_rated_in_region(reviews: DataFrame, businesses: DataFrame, regex: str =
     per_id = _review_counts(reviews).join(present, "business_id", "left_semi")
     scored = per_id.select("business_id", "n_all",
                            F.try_divide(F.col("sum_stars"), F.col("n_stars")).alias("avg_stars"))
-    ranked = settle_small(top_k(scored, [F.col("avg_stars").desc_nulls_last(), F.col("business_id").asc()], k), k)
+    ranked = settle(top_k(scored, [F.col("avg_stars").desc_nulls_last(), F.col("business_id").asc()], k))
     bags = _joined_bags(rows, ranked, k)
     return ranked.join(bags, "business_id").select(
         "business_id", "avg_stars", F.col("full_address_bag").alias("addresses"),
@@ -79,7 +79,7 @@ def most_joined_outside_region(reviews: DataFrame, businesses: DataFrame, regex:
     copies = rows.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_copies"))
     per_id = _review_counts(reviews).join(copies, "business_id")
     scored = per_id.select("business_id", "n_all", (F.col("n_stars") * F.col("n_copies")).alias("n_rows"))
-    ranked = settle_small(top_k(scored, [F.col("n_rows").desc(), F.col("business_id").asc()], k), k)
+    ranked = settle(top_k(scored, [F.col("n_rows").desc(), F.col("business_id").asc()], k))
     bags = _joined_bags(rows, ranked, k)
     return ranked.join(bags, "business_id").select(
         "business_id", "n_rows", F.col("full_address_bag").alias("addresses"),
@@ -100,13 +100,23 @@ def reviews_with_businesses(reviews: DataFrame, businesses: DataFrame, regex: st
     n smallest), and only their rows are gathered into bags.
     """
     kept = filter_not_matches(businesses.select("business_id", *DETAILS), "full_address", regex)
-    ids = settle_small(reviews.select("business_id").union(kept.select("business_id")).distinct()
-                       .orderBy("business_id").limit(n), n)
-    left = review_tuples(filter_keys_in(reviews, "business_id", ids, n))
-    right = filter_keys_in(kept, "business_id", ids, n)
+    ids = settle(reviews.select("business_id").union(kept.select("business_id")).distinct()
+                       .orderBy("business_id").limit(n))
+    left = review_tuples(filter_keys_in(reviews, "business_id", ids))
+    right = filter_keys_in(kept, "business_id", ids)
     return cogroup_bags(left, right, "business_id", "reviews", "businesses")
 
 
+def joined_reviews_outside_region(reviews: DataFrame, businesses: DataFrame, regex: str = REGION) -> DataFrame:
+    """Every review paired with every directory row of its business that lies outside the region.
+
+    The same pairs as flattening both bags of the cogroup, but joined
+    directly, so no business has to fit into one row.
+    """
+    kept = filter_not_matches(businesses.select("business_id", *DETAILS), "full_address", regex)
+    return join_inner(reviews, kept, "business_id").select("review_id", "user_id", "business_id", "stars", *DETAILS)
+
+
 def cogroup_bag_sizes(reviews: DataFrame, businesses: DataFrame, regex: str = REGION) -> DataFrame:
     """Full cogroup of reviews with directory rows outside the region, as bag sizes."""
     kept = filter_not_matches(businesses.select("business_id", *DETAILS), "full_address", regex)
@@ -160,6 +170,12 @@ def reviews_with_businesses_job(spark: SparkSession, data_dir: str, regex: str =
                                    read_table(spark, data_dir, "businesses"), regex, n)
 
 
+def joined_reviews_outside_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with the directory rows of their business outside the region, one row per pair."""
+    return joined_reviews_outside_region(read_table(spark, data_dir, "reviews"),
+                                         read_table(spark, data_dir, "businesses"))
+
+
 def cogroup_bag_sizes_job(spark: SparkSession, data_dir: str, regex: str = REGION) -> DataFrame:
     """Full cogroup of reviews with directory rows outside the region, as bag sizes.
 
@@ -232,6 +248,12 @@ SELECT ids.business_id, coalesce(rv.reviews, []) AS reviews, coalesce(bz.busines
 FROM ids LEFT JOIN rv USING (business_id) LEFT JOIN bz USING (business_id)
 """
 
+JOINED_REVIEWS_OUTSIDE_REGION_SQL = """
+SELECT r.review_id, r.user_id, r.business_id, r.stars, b.full_address, b.categories
+FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+WHERE NOT regexp_full_match(b.full_address, '.*, CA.*')
+"""
+
 COGROUP_BAG_SIZES_SQL = """
 WITH kept AS (SELECT business_id FROM businesses
               WHERE full_address IS NOT NULL AND NOT regexp_full_match(full_address, '.*, CA.*')),

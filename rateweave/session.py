@@ -13,23 +13,24 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_FOLDER = "rateweave"
 
 
-def build_session(master: str = "local[*]", app_name: str = "rateweave",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+def build_session(master: str | None = None, app_name: str = "rateweave",
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and skew handling on.
 
+    Without ``master`` and ``shuffle_partitions``, the session keeps what
+    ``spark-submit``, the cluster or an existing session says.
     ``checkpoint_dir`` is used only when the session has no
     ``spark.checkpoint.dir`` yet; on a cluster, configure that setting to a
     shared folder instead of passing a local one here.
     """
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -37,6 +38,10 @@ def build_session(master: str = "local[*]", app_name: str = "rateweave",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -86,6 +91,27 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{_PACKAGE_FOLDER}/{name}/{uuid.uuid4().hex}"
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` was completed (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.text(path + "/_SUCCESS")
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write a result once to a fresh folder below the shared one and return it read back.
+
+    Later actions read the stored rows instead of computing them again.
+    """
+    path = fresh_dir(df.sparkSession, name) + "/result"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions to Python workers by value.
 

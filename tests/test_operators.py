@@ -23,7 +23,7 @@ def facts(spark):
 def test_join_policies(facts):
     fact, dim = facts
     assert R.join_inner(fact, dim, "k").count() == 5
-    assert sorted(r.v for r in R.join_broadcast_semi(fact, dim, "k", dim_row_bound=3).collect()) == [1, 2, 3]
+    assert sorted(r.v for r in R.join_broadcast_semi(fact, dim, "k").collect()) == [1, 2, 3]
     lookup = {r.v: r.d for r in R.join_broadcast_lookup(fact, dim, "k", ["d"]).collect()}
     assert lookup == {1: "x2", 2: "x2", 3: None}
     with pytest.raises(KeyError):
