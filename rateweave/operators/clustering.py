@@ -3,12 +3,10 @@
 Each round is one pass over the cached points:
 
 1. an Arrow-batched NumPy function gives every point its nearest centroid
-   under the current centroids and under the previous ones (ties to the lowest
-   cluster number), so changed assignments are counted without storing
-   per-point state between rounds;
+   (ties to the lowest cluster number);
 2. one grouped aggregate (combined map-side) returns, per cluster, the
-   element-wise mean of its members, the member count and the number of
-   members whose assignment changed.
+   element-wise mean of its members and a fingerprint of who they are, so
+   repeated assignments are noticed without storing them between rounds.
 
 Only the k centroids (bounded by k) travel between the driver and the
 executors.  The loop stops after a round that changes no assignment or after
@@ -32,9 +30,7 @@ from rateweave.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ASSIGNMENT = T.StructType([
-    T.StructField("cluster_id", T.IntegerType()), T.StructField("previous_id", T.IntegerType()),
-    T.StructField("distance", T.DoubleType())])
+_ASSIGNMENT = T.StructType([T.StructField("cluster_id", T.IntegerType()), T.StructField("distance", T.DoubleType())])
 
 
 @dataclass
@@ -56,30 +52,16 @@ def _nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, dist[np.arange(x.shape[0]), best]
 
 
-def _assigner(current: list[list[float]], previous: list[list[float]] | None):
-    cur = np.asarray(current, dtype=float)
-    prev = None if previous is None else np.asarray(previous, dtype=float)
-
-    def run(features: pd.Series) -> pd.DataFrame:
-        x = np.stack(features.to_numpy()) if len(features) else np.empty((0, cur.shape[1]))
-        best, sq = _nearest(x, cur)
-        before = _nearest(x, prev)[0] if prev is not None else np.full(len(best), -1)
-        return pd.DataFrame({"cluster_id": best.astype("int32"), "previous_id": before.astype("int32"),
-                             "distance": np.sqrt(sq)})
-    return run
-
-
-def assign(points: DataFrame, centroids: list[list[float]], previous: list[list[float]] | None = None,
-           features: str = "features") -> DataFrame:
-    """Points with ``cluster_id``, ``previous_id`` (under ``previous``) and ``distance``."""
-    udf = F.pandas_udf(_assigner(centroids, previous), _ASSIGNMENT)
-    return points.withColumn("_a", udf(F.col(features))).select(
-        *points.columns, "_a.cluster_id", "_a.previous_id", "_a.distance")
-
-
 def kmeans_assign(points: DataFrame, centroids: list[list[float]], features: str = "features") -> DataFrame:
     """Nearest centroid (ties to the lowest number) and distance for every point."""
-    return assign(points, centroids, None, features).drop("previous_id")
+    centres = np.asarray(centroids, dtype=float)
+
+    def run(vectors: pd.Series) -> pd.DataFrame:
+        x = np.stack(vectors.to_numpy()) if len(vectors) else np.empty((0, centres.shape[1]))
+        best, squared = _nearest(x, centres)
+        return pd.DataFrame({"cluster_id": best.astype("int32"), "distance": np.sqrt(squared)})
+    udf = F.pandas_udf(run, _ASSIGNMENT)
+    return points.withColumn("_a", udf(F.col(features))).select(*points.columns, "_a.cluster_id", "_a.distance")
 
 
 def kmeans_seed(points: DataFrame, k: int, order_by: str = "item_id", features: str = "features") -> list[list[float]]:
@@ -90,19 +72,18 @@ def kmeans_seed(points: DataFrame, k: int, order_by: str = "item_id", features:
     return [list(r[0]) for r in rows]
 
 
-def cluster_means(assigned: DataFrame, k: int, dim: int, features: str = "features") -> tuple[list[list[float]], int]:
-    """Member means per cluster (zero vector when empty) and the count of changed assignments."""
+def cluster_means(assigned: DataFrame, k: int, dim: int, features: str = "features",
+                  id_col: str = "item_id") -> tuple[list[list[float]], dict]:
+    """Member means per cluster (zero vector when empty), and a fingerprint of each cluster's members."""
     stats = (assigned.groupBy("cluster_id")
              .agg(vector_to_array(Summarizer.mean(array_to_vector(F.col(features)))).alias("mean"),
                   F.count(F.lit(1)).alias("n"),
-                  F.sum((F.col("cluster_id") != F.col("previous_id")).cast("long")).alias("changed"))
+                  F.sum(F.xxhash64(id_col).cast("decimal(38,0)")).alias("id_hashes"))
              .collect())
     means = [[0.0] * dim for _ in range(k)]
-    changed = 0
     for row in stats:
         means[row["cluster_id"]] = list(row["mean"])
-        changed += row["changed"]
-    return means, changed
+    return means, {row["cluster_id"]: (row["n"], row["id_hashes"]) for row in stats}
 
 
 def kmeans_fit(points: DataFrame, k: int = 10, max_iter: int = 100, features: str = "features",
@@ -110,24 +91,21 @@ def kmeans_fit(points: DataFrame, k: int = 10, max_iter: int = 100, features: st
     """Lloyd's iterations from the first k points, until assignments repeat.
 
     ``on_round(round, centroids, changed)`` is called after each round with
-    the updated centroids and the number of points whose cluster changed.
+    the updated centroids and whether any point changed its cluster.
     """
     cached = points.select(order_by, features).persist()
     try:
         start = kmeans_seed(cached, k, order_by, features)
         dim = len(start[0])
-        current, previous = start, None
+        current, previous, members = start, None, None
         rounds, converged = 0, False
-        while rounds < max_iter:
+        while rounds < max_iter and not converged:
             rounds += 1
-            assigned = assign(cached, current, previous, features)
-            means, changed = cluster_means(assigned, k, dim, features)
-            previous, current = current, means
+            means, found = cluster_means(kmeans_assign(cached, current, features), k, dim, features, order_by)
+            converged = found == members
+            previous, current, members = current, means, found
             if on_round is not None:
-                on_round(rounds, means, changed)
-            if rounds > 1 and changed == 0:
-                converged = True
-                break
+                on_round(rounds, means, not converged)
         return KMeansModel(current, rounds, converged, previous)
     finally:
         cached.unpersist()
@@ -136,7 +114,7 @@ def kmeans_fit(points: DataFrame, k: int = 10, max_iter: int = 100, features: st
 def final_members(points: DataFrame, model: KMeansModel, features: str = "features") -> DataFrame:
     """Points with the cluster the last round put them in and the distance to that cluster's mean.
 
-    Differs from :func:`assign` only if the fit stopped before assignments repeated.
+    Differs from :func:`kmeans_assign` only if the fit stopped before assignments repeated.
     """
     assigned_to, centroids = np.asarray(model.assigned_to, dtype=float), np.asarray(model.centroids, dtype=float)
 

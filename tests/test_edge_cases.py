@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from rateweave.operators.clustering import assign, cluster_means, kmeans_fit
+from rateweave.operators.clustering import cluster_means, kmeans_assign, kmeans_fit
 from rateweave.operators.factorization import als_one_round_constant
 from rateweave.operators.similarity import correlate_with_item
 from rateweave.plans import directory, ranking, regions
@@ -137,7 +137,7 @@ def test_kmeans_fixture(spark):
     points = spark.createDataFrame(rows, "item_id string, features array<double>")
     model = kmeans_fit(points, k=2)
     assert model.centroids[0] == pytest.approx([2.0, 2.5, 3.0]) and model.centroids[1] == pytest.approx([9, 9, 12])
-    one = assign(points, [[1.0, 2.0, 3.0], [99.0, 99.0, 99.0]])
+    one = kmeans_assign(points, [[1.0, 2.0, 3.0], [99.0, 99.0, 99.0]])
     means, _ = cluster_means(one, 2, 3)
     assert means[1] == [0.0, 0.0, 0.0]
     with pytest.raises(ValueError):
