@@ -117,8 +117,9 @@ class DocumentMix:
         """
         begin = F.floor(F.col("start") / self.block_words)
         times = (self._placed.withColumn("block", begin).join(self._times, ["source_key", "block"])
-                 .groupBy("doc_id").agg(F.max("times").alias("_times")))
-        return (self.docs.join(times, "doc_id").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+                 .groupBy(F.col("doc_id").alias("_id")).agg(F.max("times").alias("_times")))
+        # Documents without an id are drawn like others.
+        return (self.docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
                 .select(*self.docs.columns))
 
 

@@ -155,6 +155,12 @@ def test_mix_meets_its_targets(docs):
     assert sorted(map(repr, rows)) == sorted(map(repr, mixing.DocumentMix(docs.repartition(3), block_words=8).taken().collect()))
 
 
+def test_a_single_source_is_taken_once(spark):
+    rows = [(1, "a b", "s"), (None, "c d", "s"), (2, None, "s")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert sorted(map(repr, map(tuple, mixing.DocumentMix(docs).whole_documents().collect()))) == sorted(map(repr, rows))
+
+
 def test_targets_are_shared_out_again_above_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10, 1), ("b", 10, 3), ("c", 100, 1)], "source string, source_size long, weight int")
     assert {r.source: r.target for r in mixing.source_targets(sizes, 2).collect()} == {"a": 20.0, "b": 20.0, "c": 80.0}
