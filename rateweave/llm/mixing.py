@@ -84,8 +84,9 @@ class DocumentMix:
         slim = materialize(docs.sparkSession, slim, "document-sizes")
         sizes = slim.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
         self.sources = source_targets(cyclic_weights(sizes, weights), most_repeats)
-        self.draws = draw_blocks(self.sources, block_words, shards, seed)
-        self._times = self.draws.groupBy("source_key", "block").agg(F.count(F.lit(1)).alias("times"))
+        # Spark takes the draws for as few rows as there are sources, and would broadcast them whatever their number.
+        self.draws = draw_blocks(self.sources, block_words, shards, seed).hint("merge")
+        self._times = self.draws.groupBy("source_key", "block").agg(F.count(F.lit(1)).alias("times")).hint("merge")
         self._placed = running_start(slim.drop("source"), "size", "doc_id", ["doc_id", "size"], "start", "source_key")
 
     def pieces(self) -> DataFrame:
@@ -119,8 +120,8 @@ class DocumentMix:
         times = (self._placed.withColumn("block", begin).join(self._times, ["source_key", "block"])
                  .groupBy(F.col("doc_id").alias("_id")).agg(F.max("times").alias("_times")))
         # Documents without an id are drawn like others.
-        return (self.docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-                .select(*self.docs.columns))
+        return (self.docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
+                .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*self.docs.columns))
 
 
 def mixed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
