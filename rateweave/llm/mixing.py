@@ -19,7 +19,7 @@ from rateweave.llm.tables import load
 from rateweave.llm.textstats import word_count
 from rateweave.plans.outputs import materialize
 
-_DRAWS_PER_ROW = 1024
+_DRAWS_PER_ROW = 16_384
 
 
 def cyclic_weights(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -53,10 +53,12 @@ def draw_blocks(sources: DataFrame, block_words: int, shards: int, seed: int) ->
     """One row per draw: ``source_key``, ``block``, the output ``shard`` and the ``place`` that orders it there."""
     blocks = F.ceil(F.col("source_size") / block_words).cast("long")
     draws = F.round(F.col("target") / F.col("source_size") * blocks).cast("long")
+    # Runs are tiny rows with much work in each: a stated number of partitions keeps Spark from merging them into one.
+    parts = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (sources.where(F.col("source_size") > 0)
             .select("source_key", blocks.alias("blocks"), draws.alias("draws"))
             .withColumn("run", F.explode(F.sequence(F.lit(0), F.floor(F.col("draws") / _DRAWS_PER_ROW))))
-            .repartition("source_key", "run"))
+            .repartition(parts, "source_key", "run"))
     first = F.col("run") * _DRAWS_PER_ROW
     each = (runs.withColumn("draw", F.explode(F.sequence(first, first + _DRAWS_PER_ROW - 1)))
             .where(F.col("draw") < F.col("draws")))
