@@ -13,6 +13,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from enum import Enum, auto
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,29 +38,44 @@ form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p p
 th thead title tr ul
 """.split())
 # Parts of a page that are never its main text, and names that mark such parts in class, id and role.
-BOILERPLATE_TAGS = frozenset("aside button dialog footer form head menu nav select".split())
+BOILERPLATE_TAGS = frozenset("aside button dialog footer menu nav select".split())
 BOILERPLATE_NAMES = frozenset("""
 ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment comments consent
 contentinfo cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notification pager
 pagination popup promo promotion related respond search share sharing sidebar social sponsor sponsored subscribe toolbar
 widget
 """.split())
+# What a name may add without changing what it marks, as in ad-box or site-footer.  A has-sidebar is no sidebar.
+NEUTRAL_NAMES = frozenset("area block box item items links list site".split())
 CONTENT_TAGS = frozenset("article main".split())
-NESTING_TAGS = BOILERPLATE_TAGS | CONTENT_TAGS | frozenset("blockquote div figure header li ol section table td tr ul".split())
+NESTING_TAGS = BOILERPLATE_TAGS | CONTENT_TAGS | frozenset("blockquote div figure form header li ol section table td tr ul".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<title\b(?:(?!<(?:/head|body|title)\b).)*?</title\s*>"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
     r"|<[/a-z!?][^>]*(?:>|\Z)"
     r"|(?P<text><?[^<]*)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
+class Part(Enum):
+    """What the markup says about a part of the page; the last two depend on the rest of the page."""
+
+    MAIN = auto()
+    BOILERPLATE = auto()
+    UNKNOWN = auto()
+    FORM = auto()
+    ENCLOSED_ARTICLE = auto()
+
+
 @dataclass
 class Block:
     """A piece of text with what the rules need: how much of it is linked, and what its part of the page says."""
 
+    part: Part = Part.UNKNOWN
+    in_form: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     main: bool | None = None
@@ -69,7 +85,7 @@ class Block:
 def page_blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page, in order, with white space reduced to single spaces."""
     blocks, block = [], Block()
-    open_tags: list[tuple[str, bool | None]] = []
+    open_tags = [("", Part.UNKNOWN, False)]  # with what is known about each, and whether it is in a form
     links = 0
     for token in _TOKEN.finditer(page):
         if text := token["text"]:
@@ -86,26 +102,52 @@ def page_blocks(page: str) -> list[Block]:
             blocks.append(block)
         if tag in NESTING_TAGS:
             if not token["close"]:
-                open_tags.append((tag, _part(tag, token["attributes"], open_tags[-1][1] if open_tags else None)))
-            elif any(tag == name for name, _ in open_tags):
+                _, outer, in_form = open_tags[-1]
+                open_tags.append((tag, _part(tag, token["attributes"], outer), in_form or tag == "form"))
+            elif any(tag == name for name, *_ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
-        block = Block(main=open_tags[-1][1] if open_tags else None)
+        block = Block(*open_tags[-1][1:])
+        if tag == "title" and not token["close"]:  # one that is never closed ends at the next block
+            block.part = Part.BOILERPLATE
     if block.parts:
         blocks.append(block)
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
-    return [block for block in blocks if block.text]
-
-
-def _part(tag: str, attributes: str, outer: bool | None) -> bool | None:
-    """Whether a part of the page is main text, if that is known; what lies in boilerplate is boilerplate."""
-    if outer is False or tag in BOILERPLATE_TAGS or tag == "header" and outer is None:
-        return False
-    names = {name for match in _NAMES.findall(attributes) for name in re.split(r"[^a-z]+", "".join(match).lower())}
-    if tag not in CONTENT_TAGS and names & BOILERPLATE_NAMES:
-        return False
-    return True if tag in CONTENT_TAGS else outer
+    blocks = [block for block in blocks if block.text]
+    _settle(blocks)
+    return blocks
+
+
+def _part(tag: str, attributes: str, outer: Part) -> Part:
+    """What the markup says about an element, given what it says about the element around it."""
+    if tag == "main":
+        return Part.MAIN
+    if tag == "article":
+        return Part.ENCLOSED_ARTICLE if outer in (Part.BOILERPLATE, Part.ENCLOSED_ARTICLE) else Part.MAIN
+    if outer is Part.BOILERPLATE or tag in BOILERPLATE_TAGS or tag == "header" and outer in (Part.UNKNOWN, Part.FORM):
+        return Part.BOILERPLATE
+    for name in " ".join("".join(match) for match in _NAMES.findall(attributes)).lower().split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if words & BOILERPLATE_NAMES and words <= BOILERPLATE_NAMES | NEUTRAL_NAMES:
+            return Part.BOILERPLATE
+    return Part.FORM if tag == "form" else outer
+
+
+def _settle(blocks: list[Block]) -> None:
+    """Set whether each block is main text, as far as the markup tells.
+
+    A form with more than half of the page's text is a wrapper around the
+    page, so its text is judged like any other; a smaller one is boilerplate.
+    An article inside boilerplate is a comment or a teaser if there is main
+    text elsewhere, and otherwise the main text in a misleading wrapper.
+    """
+    form_around_page = 2 * sum(len(b.text) for b in blocks if b.in_form) > sum(len(b.text) for b in blocks)
+    marked = any(block.part is Part.MAIN for block in blocks)
+    meaning = {Part.MAIN: True, Part.BOILERPLATE: False, Part.UNKNOWN: None,
+               Part.FORM: None if form_around_page else False, Part.ENCLOSED_ARTICLE: not marked}
+    for block in blocks:
+        block.main = meaning[block.part]
 
 
 def is_main(block: Block, short: int = 70, most_linked: float = 0.3, least_common: float = 0.2) -> bool | None:

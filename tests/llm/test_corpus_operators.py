@@ -209,6 +209,22 @@ def test_main_text():
     assert [pagetext.main_text(t) for t in (None, "", "<", "<p", "<!-- x", "<script>x")] == ["", "", "", "", "", ""]
 
 
+@pytest.mark.parametrize("page", [
+    "<head><title>T</title><body><article>{}</article>",
+    "<head><title>T<body><article>{}</article>",
+    "<head><title>The <p> tag</title><article>{}</article>",
+    "<div class='content-sidebar-wrap'><article>{}</article><div class=sidebar>Side</div></div>",
+    "<div class='page has-sidebar'><p>{}</p></div><div class='site-footer'>Foot</div>",
+    "<div class=widget><article>{}</article></div>",
+    "<form><nav>Menu</nav><main>{}</main></form>",
+    "<form><nav>Menu</nav><h1>{}</h1></form>",
+    "<article>{}</article><div id=comments><article>First!</article></div><form>Your name</form>",
+])
+def test_wrappers_do_not_hide_the_main_text(page):
+    text = "It was the best of times and it was the worst of times, and we had it all before us."
+    assert pagetext.main_text(page.format(text)) == text
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.where("false"), spark.createDataFrame([], "item_id bigint, text string")
     results = [credentials.find_secrets(none), quality.keep_good_documents(none), neardup.near_duplicates(none),
