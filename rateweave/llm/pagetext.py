@@ -3,8 +3,9 @@
 A page is cut into blocks of text.  The first pass decides each block by
 itself: by the part of the page it is in, where the markup names that, and
 otherwise by its length, the share of its text inside links and the share of
-very common words.  Short blocks can stay undecided; the second pass gives
-them the label of the nearest decided block.
+very common words, if the page is in a language whose common words are known.
+Short blocks can stay undecided; the second pass gives them the label of the
+nearest decided block, or keeps them if no block was found to be main text.
 """
 
 from __future__ import annotations
@@ -158,20 +159,35 @@ def is_main(block: Block, short: int = 70, most_linked: float = 0.3, least_commo
         return False
     if len(block.text) < short:
         return None
-    words = block.text.lower().split()
-    return sum(word.strip(".,;:!?") in COMMON_WORDS for word in words) >= least_common * len(words)
+    return common_share([block]) >= least_common
 
 
-def main_text(page: str | None) -> str:
-    """The main text of a page, blocks joined by single spaces; empty if there is none."""
+def common_share(blocks: list[Block]) -> float:
+    """The share of very common words among all words of some blocks; 0 if there are none."""
+    words = [word.strip(".,;:!?") for block in blocks for word in block.text.lower().split()]
+    return sum(word in COMMON_WORDS for word in words) / max(len(words), 1)
+
+
+def main_text(page: str | None, least_known: float = 0.25) -> str:
+    """The main text of a page, blocks joined by single spaces; empty if there is none.
+
+    Common words decide only if they make up ``least_known`` of all running
+    text that the markup leaves open.  Otherwise the page is in another
+    language, and its long blocks are main text without them.
+    """
     blocks = page_blocks(page or "")
-    labels = [is_main(block) for block in blocks]
-    decided = [i for i, label in enumerate(labels) if label is not None]
+    running = [block for block in blocks if block.main is None and is_main(block, least_common=0)]
+    least_common = 0.2 if common_share(running) >= least_known else 0
+    labels = [is_main(block, least_common=least_common) for block in blocks]
+    # Where the markup names the main text, what lies next to named boilerplate is boilerplate too.
+    marked = any(block.main for block in blocks)
+    decided = [i for i, label in enumerate(labels) if label is not None and (marked or blocks[i].main is None)]
     kept = []
     for i, block in enumerate(blocks):
         label = labels[i]
-        if label is None and decided:  # second pass; the later of two equally near blocks counts, as after a heading
-            label = labels[min(decided, key=lambda other: (abs(other - i), other < i))]
+        if label is None:  # second pass; the later of two equally near blocks counts, as after a heading
+            label = (labels[min(decided, key=lambda other: (abs(other - i), other < i))] if any(labels)
+                     else any(map(str.isalnum, block.text)))
         if label:
             kept.append(block.text)
     return " ".join(kept)

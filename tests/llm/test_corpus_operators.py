@@ -225,6 +225,19 @@ def test_wrappers_do_not_hide_the_main_text(page):
     assert pagetext.main_text(page.format(text)) == text
 
 
+def test_main_text_without_markup_for_it():
+    around = "<nav><a>Menu</a></nav>{}<footer>Imprint</footer>"
+    polish = "Komisja poinformowała we wtorek, że ponownie rozważy plany budowy nowego mostu, które skrytykowali mieszkańcy."
+    russian = "Комиссия сообщила во вторник, что снова рассмотрит планы строительства моста, которые критиковали жители."
+    for text in (polish, russian):
+        assert pagetext.main_text(around.format(f"<h1>Most</h1><p>{text}</p>")) == f"Most {text}"
+    assert pagetext.main_text(around.format("<h1>Opening hours</h1><p>Daily from nine.</p>")) == "Opening hours Daily from nine."
+    assert pagetext.main_text("<p><a>Home</a></p><h1>Closed</h1><p>Back soon.</p><p><a>About</a></p>") == "Closed Back soon."
+    prose = "It was the best of times and it was the worst of times, and we had it all before us. " * 3
+    tags = "<p>" + "bridges rivers engineering concrete steel " * 3 + "</p>"
+    assert pagetext.main_text(f"<p>{prose}</p>{tags}") == prose.strip()
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.where("false"), spark.createDataFrame([], "item_id bigint, text string")
     results = [credentials.find_secrets(none), quality.keep_good_documents(none), neardup.near_duplicates(none),
