@@ -12,6 +12,7 @@ neighbourhood, whole shingle sets are compared, in blocks of bounded size.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -42,10 +43,8 @@ def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
 class BandSketch:
     """Turns a shingle set into one key per band.
 
-    Two documents of similarity s agree in a band of r bins with chance s**r.
-    At 64 bands of 12 bins, a pair of similarity 0.85 is missed with a chance
-    below 1 in 10,000, while a pair of similarity 0.3 meets with a chance of
-    1 in 30,000.
+    Two documents of similarity s agree in a band of r bins with chance s**r,
+    so they are missed by all b bands with chance (1 - s**r)**b.
     """
 
     def __init__(self, bands: int = 64, rows: int = 12):
@@ -55,6 +54,24 @@ class BandSketch:
             _PROBES, bins)
         self._factors = mixed(np.arange(bins, dtype=np.uint64) + np.uint64(1 << 40)).reshape(bands, rows) | np.uint64(1)
 
+    @classmethod
+    def finding(cls, percent: int, missed: float = 6e-5, most_bins: int = 960) -> BandSketch:
+        """The sketch with the longest bands that misses a pair of this similarity with at most the given chance.
+
+        Long bands keep pairs of low similarity apart: at 85 % (64 bands of 12
+        bins) a pair of similarity 0.3 meets with a chance of 1 in 30,000, at
+        80 % (86 bands of 10) with 1 in 2,000.
+        """
+        similarity = min(max(percent, 1), 99) / 100
+
+        def bands(rows: int) -> int:
+            return math.ceil(math.log(missed) / math.log1p(-similarity ** rows))
+
+        rows = 1
+        while (rows + 1) * bands(rows + 1) <= most_bins:
+            rows += 1
+        return cls(bands(rows), rows)
+
     def keys(self, shingles: np.ndarray) -> np.ndarray:
         bins = self.bands * self.rows
         # Codes are sorted and their upper half chooses the bin, so the first code of each bin is its smallest.
@@ -185,7 +202,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Rows that repeat an id are one document.
     """
     spark = docs.sparkSession
-    sketches = materialize(spark, sketch_documents(docs, shingle_words, sketch or BandSketch()), "sketches")
+    sketches = materialize(spark, sketch_documents(docs, shingle_words, sketch or BandSketch.finding(percent)), "sketches")
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     # Of documents with equal sets, the smallest id stands for all.
     classes = usable.groupBy("content").agg(F.min("doc_id").alias("first_id"))

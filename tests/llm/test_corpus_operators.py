@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,15 @@ def test_near_duplicates_are_exact(docs, texts):
     assert sum(doc != r for doc, r in root.items()) >= 4
 
 
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_pairs_at_the_threshold_meet_in_a_bucket(percent):
+    sketch, rng = neardup.BandSketch.finding(percent), np.random.default_rng(3)
+    for _ in range(1000):
+        codes = rng.integers(0, 2 ** 64, 1000, np.uint64)
+        own = (100 - percent) * 5  # half of what the two sets don't share
+        assert (sketch.keys(np.sort(codes[own:])) == sketch.keys(np.sort(codes[:-own]))).any()
+
+
 def test_large_neighbourhoods_are_compared_in_blocks(spark, docs, monkeypatch):
     whole = sorted(map(repr, neardup.near_duplicates(docs, 3, 85).collect()))
     monkeypatch.setattr(neardup, "_BLOCK_DOCUMENTS", 2)
