@@ -33,17 +33,17 @@ SHINGLE_WORDS = 3
 _BITMAP_BITS = 23  # 2**23 bits are 1 MB
 
 
-def item_windows(items: DataFrame, window_words: int = 10) -> DataFrame:
+def item_windows(items: DataFrame, window_words: int = 10, least_words: int = 1) -> DataFrame:
     """``window`` (its words, joined by spaces) and ``items`` (distinct ids) for every distinct item window.
 
-    An item with fewer words, but at least one, is a single window.
+    An item with fewer words, but at least ``least_words``, is a single window.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 words = alphanumeric_words(text)
-                for start in range(max(len(words) - window_words, 0) + 1 if words else 0):
+                for start in range(max(len(words) - window_words, 0) + 1 if len(words) >= least_words else 0):
                     rows.append((item, b" ".join(words[start:start + window_words]).decode("utf-8", "replace")))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], batch.column(0).type),
                                               pa.array([r[1] for r in rows], pa.string())], ["item_id", "window"])
@@ -153,7 +153,8 @@ def _candidates(docs: DataFrame, rarest: DataFrame, window_words: int) -> DataFr
                 "places array<struct<shingle:bigint,at:int,before:int,around:string>>")
 
 
-def find_benchmark_passages(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, items: DataFrame, window_words: int = 10,
+                            least_words: int = 1) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` and ``items``.
 
     ``n_hit`` counts the words inside any occurrence of an item window, and
@@ -161,10 +162,11 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window_words: int
     are runs of letters, digits and non-ASCII characters in any case.  Null
     and empty texts have no words, on either side; with no items at all,
     nothing is hit.  Repeated rows each get their own result.  An item
-    without an id still marks words, but is not listed.
+    without an id still marks words, but is not listed.  Items of fewer than
+    ``least_words`` words are not looked for.
     """
     spark = docs.sparkSession
-    windows = materialize(spark, item_windows(items, window_words), "item-windows")
+    windows = materialize(spark, item_windows(items, window_words, least_words), "item-windows")
     shingles = materialize(spark, window_shingles(windows), "item-shingles")
     rarest = materialize(spark, rarest_shingles(shingles, count_shingles(docs, shingles)), "rarest-shingles")
     found = materialize(spark, _candidates(docs, rarest, window_words).withColumn(
@@ -194,9 +196,13 @@ def _covered(spans: Column) -> Column:
         F.greatest(done["end"], span["end"]).alias("end")), lambda done: done["words"])
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no window of any item."""
-    hit = find_benchmark_passages(docs, items).where("n_hit > 0").select("doc_id")
+def drop_contaminated(docs: DataFrame, items: DataFrame, least_words: int = 5) -> DataFrame:
+    """The rows of ``docs`` that hold no window of any item with at least ``least_words`` words.
+
+    Shorter items, such as the answer "yes", stand in many texts that have
+    nothing to do with the benchmark.
+    """
+    hit = find_benchmark_passages(docs, items, least_words=least_words).where("n_hit > 0").select("doc_id")
     return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -112,6 +112,13 @@ def test_passages_of_items(spark, docs, texts):
     assert sum(row[2] > 0 for row in expected) >= 4
 
 
+def test_short_items_contaminate_nothing(spark):
+    docs = spark.createDataFrame([(1, "yes, yes and yes again"), (2, "So what is the capital of France?")],
+                                 "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "Yes"), (2, "What is the capital of France")], "item_id bigint, text string")
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [1]
+
+
 def test_near_duplicates_are_exact(docs, texts):
     def shingles(text):
         words = (text or "").encode().lower().split()
