@@ -200,10 +200,14 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, least_words: int = 5) -
     """The rows of ``docs`` that hold no window of any item with at least ``least_words`` words.
 
     Shorter items, such as the answer "yes", stand in many texts that have
-    nothing to do with the benchmark.
+    nothing to do with the benchmark.  Ids may repeat or be missing: rows are
+    told apart by id and text together.
     """
-    hit = find_benchmark_passages(docs, items, least_words=least_words).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    key = F.sha2(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit("\n"),
+                          F.coalesce("text", F.lit(""))).cast("binary"), 256)
+    hit = (find_benchmark_passages(docs.select(key.alias("doc_id"), "text"), items, least_words=least_words)
+           .where("n_hit > 0").select(F.col("doc_id").alias("_key")))
+    return docs.withColumn("_key", key).join(hit, "_key", "left_anti").select(*docs.columns)
 
 
 def benchmark_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,14 @@ def test_short_items_contaminate_nothing(spark):
     assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [1]
 
 
+def test_contaminated_rows_go_whatever_their_id(spark):
+    hit, clean = "So what is the capital of France?", "Nothing of the kind."
+    docs = spark.createDataFrame([(None, hit), (None, clean), (1, hit), (1, clean), (2, None)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "What is the capital of France")], "item_id bigint, text string")
+    kept = {tuple(r) for r in decontaminate.drop_contaminated(docs, items).collect()}
+    assert kept == {(None, clean), (1, clean), (2, None)}
+
+
 def test_near_duplicates_are_exact(docs, texts):
     def shingles(text):
         words = (text or "").encode().lower().split()
