@@ -82,7 +82,7 @@ class DocumentMix:
                  most_repeats: int = 3, shards: int = 8, seed: int = 0):
         self.docs, self.block_words = docs, block_words
         slim = docs.select("doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
-                           word_count(F.col("text")).alias("size"))
+                           word_count(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("row"))
         slim = materialize(docs.sparkSession, slim, "document-sizes")
         sizes = slim.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
         self.sources = source_targets(cyclic_weights(sizes, weights), most_repeats)
@@ -108,7 +108,7 @@ class DocumentMix:
     def taken(self) -> DataFrame:
         """Per document: ``size``, ``source_size``, the source's ``target`` and the words ``taken``, repeats counted."""
         taken = (self.pieces().join(self._times, ["source_key", "block"], "left")
-                 .groupBy("doc_id", "source_key", "start", "size")
+                 .groupBy("row", "doc_id", "source_key", "size")
                  .agg(F.sum(F.col("words") * F.coalesce("times", F.lit(0))).alias("taken")))
         return (taken.join(self.sources.select("source_key", "source_size", "target"), "source_key")
                 .select("doc_id", "size", "source_size", "target", "taken"))

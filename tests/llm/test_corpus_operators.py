@@ -186,6 +186,12 @@ def test_a_single_source_is_taken_once(spark):
     assert sorted(map(repr, map(tuple, mixing.DocumentMix(docs).whole_documents().collect()))) == sorted(map(repr, rows))
 
 
+def test_repeated_empty_documents_stay_apart(spark):
+    rows = [(1, "a b c", "s"), (2, None, "s"), (2, None, "s"), (None, " ", "s"), (None, " ", "s")]
+    taken = mixing.DocumentMix(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).taken()
+    assert sorted(r["size"] for r in taken.collect()) == [0, 0, 0, 0, 3]
+
+
 def test_targets_are_shared_out_again_above_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10, 1), ("b", 10, 3), ("c", 100, 1)], "source string, source_size long, weight int")
     assert {r.source: r.target for r in mixing.source_targets(sizes, 2).collect()} == {"a": 20.0, "b": 20.0, "c": 80.0}
