@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BREAKS = "\t\n\x0b\f\r"
+_PACKED_WORDS = 32_767  # at this length, 49 bits are left: two different runs look equal in one text of a million
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,15 +45,22 @@ def repeated_run_words(text: Column, length: int = 3) -> Column:
 
     Each run becomes one number with its hash in the upper bits and its
     position in the lower ones, just as many as the text needs.  Once sorted,
-    equal runs are neighbours, so the cost is that of sorting numbers.
+    equal runs are neighbours, so the cost is that of sorting numbers.  In a
+    text of more than :data:`_PACKED_WORDS` words too few bits would be left
+    for the hash, so whole hashes are sorted there, which takes longer.
     """
     def covered(words: Column) -> Column:
         runs = F.size(words) - (length - 1)
         bits = F.length(F.bin(F.size(words)))
 
+        def run_hash(i: Column) -> Column:
+            return F.xxhash64(*(F.get(words, i + k) for k in range(length)))
+
         def code(i: Column) -> Column:
-            run_hash = F.xxhash64(*(F.get(words, i + k) for k in range(length)))
-            return F.call_function("shiftleft", run_hash, bits).bitwiseOR(i.cast("long"))
+            return F.call_function("shiftleft", run_hash(i), bits).bitwiseOR(i.cast("long"))
+
+        def whole_code(i: Column) -> Column:
+            return F.struct(run_hash(i).alias("hash"), i.cast("long").alias("at"))
 
         def positions(codes: Column) -> Column:
             def same(code: Column, j: Column) -> Column:
@@ -63,10 +71,20 @@ def repeated_run_words(text: Column, length: int = 3) -> Column:
             return F.sort_array(F.array_compact(F.transform(codes, lambda code, j: F.when(
                 same(code, j - 1) | same(code, j + 1), code.bitwiseAND(mask)))))
 
+        def whole_positions(codes: Column) -> Column:
+            def same(code: Column, j: Column) -> Column:
+                return F.coalesce(code["hash"] == F.get(codes, j)["hash"], F.lit(False))
+
+            return F.sort_array(F.array_compact(F.transform(codes, lambda code, j: F.when(
+                same(code, j - 1) | same(code, j + 1), code["at"]))))
+
+        places = F.sequence(F.lit(0), F.greatest(runs, F.lit(1)) - 1)
+        repeated = (F.when(F.size(words) <= _PACKED_WORDS, let(F.sort_array(F.transform(places, code)), positions))
+                    .otherwise(let(F.sort_array(F.transform(places, whole_code)), whole_positions)))
         # Each run adds the words that the run before it did not cover.
         begin = F.struct(F.lit(0).cast("long").alias("words"), F.lit(-length).cast("long").alias("last"))
         return F.when(runs > 1, F.aggregate(
-            let(F.sort_array(F.transform(F.sequence(F.lit(0), F.greatest(runs, F.lit(1)) - 1), code)), positions),
+            repeated,
             begin,
             lambda done, at: F.struct((done["words"] + F.least(F.lit(length), at - done["last"])).alias("words"),
                                       at.alias("last")),

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rateweave.llm import (credentials, decontaminate, language, mixing, neardup, pagetext, quality, sharding, substrings,
-                           warc)
+                           textstats, warc)
 from rateweave.session import fresh_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -84,6 +84,14 @@ def test_text_measures(docs, texts):
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered)), text
 
 
+def test_different_runs_of_a_long_text_are_not_taken_as_repeated(spark):
+    # The hashes of "a b k22493712" and "a b k41141053" agree in their lower 47 bits.
+    text = " ".join(["a b k22493712", *(f"w{i}" for i in range(100_000)), "a b k41141053"])
+    table = spark.createDataFrame([(1, text), (2, text + " a b k22493712")], "id int, text string")
+    found = table.select("id", textstats.repeated_run_words(F.col("text")).alias("n")).collect()
+    assert {r.id: r.n for r in found} == {1: 0, 2: 6}
+
+
 def test_cascade_order_does_not_change_what_is_kept(docs):
     rules = quality.BASE_RULES + quality.FURTHER_RULES
     kept = [sorted(r.doc_id for r in docs.where(quality.passes(order, quality.of_text())).collect() if r.doc_id is not None)
