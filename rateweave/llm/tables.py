@@ -10,6 +10,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
+    "labels": "doc_id bigint, quality int, toxic int",
 }
 
 
