@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from rateweave.session import ship_with_tasks
 
@@ -68,3 +71,14 @@ def window_codes(codes: np.ndarray, width: int) -> np.ndarray:
             return mixed(total[:count])
         part = part[:-length] + part[length:] * np.uint64(pow(_BASE, length, _MASK + 1))
         length *= 2
+
+
+def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with at most so many bytes of text each; a longer text stands alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < batch.num_rows:
+        end = int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + most_bytes, "right"))
+        end = max(end, begin + 1)
+        yield batch.slice(begin, end - begin)
+        begin = end
