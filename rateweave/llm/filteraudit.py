@@ -19,12 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateweave.llm.tables import load
-from rateweave.llm.textstats import count_of, let, words_of
+from rateweave.llm.textstats import let
 from rateweave.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MOST_FILTERS = 7  # 5,040 orders
 _STEPS = ("part string, filter_order string, step int, kept bigint, removed bigint, redundant bigint, "
           "unique_fails bigint, good_lost bigint, toxic_lost bigint, shapley bigint")
@@ -176,20 +175,29 @@ def filter_steps(counts: DataFrame, filters: str) -> DataFrame:
             .sortWithinPartitions("part").mapInArrow(steps, _STEPS))
 
 
+def with_word_counts(docs: DataFrame) -> DataFrame:
+    """Add ``word_counts``: how many words a text has, and how many different ones."""
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return docs.withColumn("word_counts", let(words, lambda w: F.struct(
+        F.size(w).alias("all"), F.size(F.array_distinct(w)).alias("different"))))
+
+
 def text_filters() -> dict[str, Column]:
-    """Short texts, texts that repeat half of their words, shouting, and symbols of markup or tables."""
+    """Short texts, texts that repeat half of their words, shouting, and symbols of markup or tables.
+
+    They read ``text`` and what :func:`with_word_counts` adds.
+    """
     text = F.coalesce("text", F.lit(""))
-    words = words_of(text)
     return {
-        "A": F.size(words) < 200,
-        "B": let(words, lambda w: 100 * F.size(F.array_distinct(w)) < 50 * F.size(w)),
-        "C": 100 * count_of(_CAPITALS, text) > 3 * F.length(text),
+        "A": F.col("word_counts.all") < 200,
+        "B": 100 * F.col("word_counts.different") < 50 * F.col("word_counts.all"),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 3 * F.length(text),
         "D": text.rlike("[#$%&*|]"),
     }
 
 
 def filter_interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What four text filters and exact de-duplication remove, for every order and language."""
-    filters = text_filters()
-    counts = failure_counts(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"), filters, repeats="E")
+    docs, filters = with_word_counts(load(spark, data_dir, "documents")), text_filters()
+    counts = failure_counts(docs, load(spark, data_dir, "labels"), filters, repeats="E")
     return filter_steps(counts, "".join(filters) + "E")
