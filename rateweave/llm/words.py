@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from rateweave.session import ship_with_tasks
 
@@ -36,8 +36,8 @@ def alphanumeric_words(text: str | None) -> list[bytes]:
 
 
 def word_codes(words: list[bytes]) -> np.ndarray:
-    """A well-mixed 64-bit code per word, the same in every process."""
-    return mixed(np.fromiter(map(zlib.crc32, words), np.uint64, len(words)))
+    """A 64-bit hash per word, the same in every process."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def mixed(codes: np.ndarray) -> np.ndarray:
