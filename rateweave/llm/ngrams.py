@@ -35,7 +35,7 @@ ship_with_tasks(__name__)
 _FOLLOWER_BITS = np.uint64(24)
 _FOLLOWER_MASK = np.uint64((1 << 24) - 1)
 _STEP = 4096  # steps of stored probabilities in one power of ten
-_WORDS_AT_ONCE = 2_000_000
+_WORDS_AT_ONCE = 1_000_000
 _OPEN_FILES = 256
 _END = word_codes([b""])[0]  # stands behind each text, and before it as the first context
 
@@ -301,8 +301,8 @@ def _fit_ngrams(docs: DataFrame, files: ModelFiles, model: NgramModel, parts: in
     packed.mapInArrow(write, "entries bigint").agg(F.sum("entries")).collect()
 
 
-def fit_ngram_model(docs: DataFrame, length: int = 2, strength: float = 30.0, words_per_file: int = 4_000_000,
-                    tokens_per_file: int = 8_000_000) -> NgramModel:
+def fit_ngram_model(docs: DataFrame, length: int = 2, strength: float = 30.0, words_per_file: int = 1_000_000,
+                    tokens_per_file: int = 2_000_000) -> NgramModel:
     """Learn n-grams of up to ``length`` words from all texts of ``docs`` and write them to the shared folder.
 
     Words are runs of characters other than ASCII white space, with A-Z in
