@@ -9,7 +9,9 @@ from rateweave.operators.keyed import create_namespace, namespace_drop, table_tr
 from rateweave.plans import feed, keyed
 from rateweave.sources.schemas import REVIEWS
 from rateweave.sources.tables import read_table
-from rateweave.streaming.feed_stream import (FeedFolders, current_table, current_totals, feed_stream,
+from rateweave.streaming import feed_stream as feed_stream_module
+from rateweave.streaming.feed_stream import (FeedFolders, current_daily_reviews, current_table, current_totals,
+                                             daily_reviews_stream, feed_stream,
                                              ingest_feed_stream, landed_rejected, landed_valid, ranking_of,
                                              ranking_of_totals, upsert_feed_stream)
 from tests.oracle import canonical
@@ -101,3 +103,22 @@ def test_upsert_stream_restart_equals_batch_merge(spark, small_dir, staged_feed,
     assert rows_of(ranking_of_totals(current_totals(spark, folders), 10)) == rows_of(ranking_of(merged, 10))
     latest = spark.read.parquet(folders.ranking + "/epoch=*")
     assert latest.count() > 0
+
+
+def test_daily_totals_are_the_same_after_a_restart(spark, small_dir, staged_feed, tmp_path):
+    files, live = staged_feed
+    folders = FeedFolders(str(tmp_path / "daily"))
+    for part in ([files[2], files[0]], [files[1]]):  # the last file, with its late copies, comes first
+        for f in part:
+            (live / f.rsplit("/", 1)[1]).write_bytes(open(f, "rb").read())
+        daily_reviews_stream(spark, feed_stream(spark, str(live), max_files_per_trigger=1), folders)
+    whole = feed_stream_module.stream_daily_reviews_job(spark, small_dir)
+    assert rows_of(current_daily_reviews(spark, folders)) == rows_of(whole)
+    assert whole.agg({"n_lines": "sum"}).first()[0] == feed.ingest_review_feed(read_table(spark, small_dir, "review_feed")).count()
+
+
+def test_feed_stream_reads_no_neighbouring_files(spark, small_dir, tmp_path):
+    for name in ("review_feed.parquet", "review_feed.parquet.old", "review_feed.parquets"):
+        (tmp_path / name).write_bytes(open(f"{small_dir}/review_feed.parquet", "rb").read())
+    found = feed_stream_module.stream_daily_reviews_job(spark, str(tmp_path))
+    assert rows_of(found) == rows_of(feed_stream_module.stream_daily_reviews_job(spark, small_dir))
