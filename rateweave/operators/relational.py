@@ -269,6 +269,39 @@ def join_contains(df: DataFrame, text_col: str, parts: Sequence[str], part_name:
     return df.select(F.explode(found).alias(part_name), *df.columns)
 
 
+def character_runs(text: Column, length: int) -> Column:
+    """All distinct runs of ``length`` characters of a text."""
+    chars = F.split(text, "")
+    starts = F.sequence(F.lit(0), F.greatest(F.size(chars) - length, F.lit(0)))
+    runs = F.transform(starts, lambda i: F.concat(*(F.get(chars, i + k) for k in range(length))))
+    return F.array_distinct(F.array_compact(runs))
+
+
+def join_containing(texts: DataFrame, text_col: str, parts: DataFrame, part_col: str, run: int = 3) -> DataFrame:
+    """Theta join on substring between two tables: each text with each part that it contains.
+
+    Texts are looked up by short runs of characters: a part is joined only with
+    texts that hold its rarest run, and these are then searched.  Parts
+    shorter than ``run`` are runs themselves.  Null and empty parts and null
+    texts match nothing.  Repeated rows are paired each.
+    """
+    wanted = store(parts.where(F.length(part_col) > 0).select(F.col(part_col).alias("_part")).distinct(), "search-parts")
+    length = F.least(F.length("_part"), F.lit(run))
+    lengths = [row[0] for row in wanted.select(length).distinct().collect()]  # at most `run` numbers
+    known = texts.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("_text")).distinct()
+    if not lengths:
+        return texts.join(parts, F.lit(False))
+    index = store(known.select("_text", F.explode(F.concat(*(character_runs(F.col("_text"), n) for n in lengths))).alias("_run")),
+                  "character-runs")
+    counts = index.groupBy("_run").agg(F.count(F.lit(1)).alias("_texts"))
+    own = F.coalesce(*(F.when(length == n, character_runs(F.col("_part"), n)) for n in lengths))
+    rarest = store(wanted.select("_part", F.explode(own).alias("_run")).join(counts, "_run", "left").groupBy("_part")
+                   .agg(F.min(F.struct(F.coalesce("_texts", F.lit(0)).alias("texts"), "_run"))["_run"].alias("_run")), "rarest-runs")
+    found = store(index.join(rarest, "_run").where(F.contains("_text", "_part")).select("_text", "_part"), "found-parts")
+    return (texts.join(found, F.col(text_col) == F.col("_text")).join(parts, F.col("_part") == F.col(part_col))
+            .drop("_text", "_part"))
+
+
 def _raise_on_missing(left: DataFrame, right: DataFrame, on: str) -> None:
     missing = left.join(right.select(on), on=on, how="left_anti").select(on).limit(1).collect()
     if missing:
