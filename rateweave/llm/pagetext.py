@@ -1,20 +1,24 @@
 """Main text of web pages by block rules in two passes.
 
-A page is cut into blocks of text.  The first pass decides each block by
-itself: by the part of the page it is in, where the markup names that, and
-otherwise by its length, the share of its text inside links and the share of
-very common words, if the page is in a language whose common words are known.
-Short blocks can stay undecided; the second pass gives them the label of the
-nearest decided block, or keeps them if no block was found to be main text.
+A page is cut into blocks of text.  The first pass decides each block by its
+length, the share of its text inside links and the share of very common words,
+if the page is in a language whose common words are known.  Short blocks stay
+undecided; the second pass gives them the label of the nearest decided block,
+or keeps them if no block was found to be main text.
+
+Markup is one more hint.  It decides where text can't: a reader's comment or a
+cookie notice reads like an article, and a list of links can belong to one.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from enum import Enum, auto
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +55,12 @@ NEUTRAL_NAMES = frozenset("area block box item items links list site".split())
 CONTENT_TAGS = frozenset("article main".split())
 NESTING_TAGS = BOILERPLATE_TAGS | CONTENT_TAGS | frozenset("blockquote div figure form header li ol section table td tr ul".split())
 
+# In a tag, a quote opens a value only behind an equals sign; others are strays.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<title\b(?:(?!<(?:/head|body|title)\b).)*?</title\s*>"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^<>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|\Z)"
     r"|<[/a-z!?][^>]*(?:>|\Z)"
     r"|(?P<text><?[^<]*)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -87,6 +92,7 @@ def page_blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page, in order, with white space reduced to single spaces."""
     blocks, block = [], Block()
     open_tags = [("", Part.UNKNOWN, False)]  # with what is known about each, and whether it is in a form
+    opened = Counter()
     links = 0
     for token in _TOKEN.finditer(page):
         if text := token["text"]:
@@ -105,9 +111,12 @@ def page_blocks(page: str) -> list[Block]:
             if not token["close"]:
                 _, outer, in_form = open_tags[-1]
                 open_tags.append((tag, _part(tag, token["attributes"], outer), in_form or tag == "form"))
-            elif any(tag == name for name, *_ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
+                opened[tag] += 1
+            elif opened[tag]:
+                name = None
+                while name != tag:
+                    name = open_tags.pop()[0]
+                    opened[name] -= 1
         block = Block(*open_tags[-1][1:])
         if tag == "title" and not token["close"]:  # one that is never closed ends at the next block
             block.part = Part.BOILERPLATE
@@ -136,7 +145,7 @@ def _part(tag: str, attributes: str, outer: Part) -> Part:
 
 
 def _settle(blocks: list[Block]) -> None:
-    """Set whether each block is main text, as far as the markup tells.
+    """Set whether the markup takes each block for main text, as far as it tells.
 
     A form with more than half of the page's text is a wrapper around the
     page, so its text is judged like any other; a smaller one is boilerplate.
@@ -151,15 +160,11 @@ def _settle(blocks: list[Block]) -> None:
         block.main = meaning[block.part]
 
 
-def is_main(block: Block, short: int = 70, most_linked: float = 0.3, least_common: float = 0.2) -> bool | None:
-    """First pass: whether a block is main text, or None if it is too short to tell."""
-    if block.main is not None:
-        return block.main
-    if block.linked > most_linked * len(block.text) or "\N{COPYRIGHT SIGN}" in block.text:
+def looks_main(block: Block, least_common: float = 0.2, short: int = 70, most_linked: float = 0.3) -> bool | None:
+    """Whether the text of a block reads like main text; None if it is too short to tell."""
+    if block.linked > most_linked * len(block.text):
         return False
-    if len(block.text) < short:
-        return None
-    return common_share([block]) >= least_common
+    return None if len(block.text) < short else common_share([block]) >= least_common
 
 
 def common_share(blocks: list[Block]) -> float:
@@ -168,29 +173,51 @@ def common_share(blocks: list[Block]) -> float:
     return sum(word in COMMON_WORDS for word in words) / max(len(words), 1)
 
 
-def main_text(page: str | None, least_known: float = 0.25) -> str:
-    """The main text of a page, blocks joined by single spaces; empty if there is none.
+def label_blocks(blocks: list[Block], least_known: float = 0.25) -> list[tuple[bool, str]]:
+    """For each block, whether it is main text and what decided that: ``text``, ``markup`` or ``neighbour``.
 
     Common words decide only if they make up ``least_known`` of all running
-    text that the markup leaves open.  Otherwise the page is in another
+    text outside marked boilerplate.  Otherwise the page is in another
     language, and its long blocks are main text without them.
     """
-    blocks = page_blocks(page or "")
-    running = [block for block in blocks if block.main is None and is_main(block, least_common=0)]
+    running = [block for block in blocks if block.main is not False and looks_main(block, 0)]
     least_common = 0.2 if common_share(running) >= least_known else 0
-    labels = [is_main(block, least_common=least_common) for block in blocks]
+    labels = [looks_main(block, least_common) for block in blocks]
+    # A short line with a copyright sign behind all running text is an imprint.
+    last = max((i for i, label in enumerate(labels) if label and blocks[i].main is not False), default=len(blocks))
+    for i in range(last + 1, len(blocks)):
+        if labels[i] is None and "\N{COPYRIGHT SIGN}" in blocks[i].text:
+            labels[i] = False
+    reasons = ["neighbour" if label is None else "text" for label in labels]
+    for i, block in enumerate(blocks):
+        if block.main is not None and labels[i] is not None and labels[i] != block.main or labels[i] is None and block.main is False:
+            labels[i], reasons[i] = block.main, "markup"
+        elif block.main:  # short lines of the marked main text belong to what surrounds them
+            labels[i] = True
+
     # Where the markup names the main text, what lies next to named boilerplate is boilerplate too.
     marked = any(block.main for block in blocks)
-    decided = [i for i, label in enumerate(labels) if label is not None and (marked or blocks[i].main is None)]
-    kept = []
-    for i, block in enumerate(blocks):
-        label = labels[i]
-        if label is None:  # second pass; the later of two equally near blocks counts, as after a heading
-            label = (labels[min(decided, key=lambda other: (abs(other - i), other < i))] if any(labels)
-                     else any(map(str.isalnum, block.text)))
-        if label:
-            kept.append(block.text)
-    return " ".join(kept)
+    decided = [label is not None and (marked or block.main is None) for label, block in zip(labels, blocks, strict=True)]
+    before, behind = _nearest(decided), [len(blocks) - 1 - i for i in reversed(_nearest(decided[::-1]))]
+    any_main, found = any(labels), []
+    for i, (label, block) in enumerate(zip(labels, blocks, strict=True)):
+        if label is None and any_main:  # of two equally near blocks the later counts, as after a heading
+            label = labels[behind[i] if behind[i] < len(blocks) and (before[i] < 0 or behind[i] - i <= i - before[i]) else before[i]]
+        elif label is None:
+            label = any(map(str.isalnum, block.text))
+        found.append((label, reasons[i]))
+    return found
+
+
+def _nearest(decided: list[bool]) -> list[int]:
+    """For each place, the last one up to it that is decided; -1 if there is none."""
+    return list(accumulate((i if one else -1 for i, one in enumerate(decided)), max))
+
+
+def main_text(page: str | None) -> str:
+    """The main text of a page, blocks joined by single spaces; empty if there is none."""
+    blocks = page_blocks(page or "")
+    return " ".join(block.text for block, (main, _) in zip(blocks, label_blocks(blocks), strict=True) if main)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -277,6 +277,39 @@ def test_main_text_without_markup_for_it():
     assert pagetext.main_text(f"<p>{prose}</p>{tags}") == prose.strip()
 
 
+def test_broken_tags_and_signs_lose_no_text():
+    # Made-up markup with stray and unclosed quotes.
+    page = '<article><a title="5" tall">Alpha</a> middle text is here <a title="6" tall">Beta</a> end</article>'
+    assert pagetext.main_text(page) == "Alpha middle text is here Beta end"
+    assert pagetext.main_text("<article><p data-x=it's>One</p> two <p data-y=it's>three</p></article>") == "One two three"
+    assert pagetext.main_text('<article><p title="a > b">One</p><p title="never closed>two</p></article>') == "One two"
+    prose = "It was the best of times and it was the worst of times, and we had it all before us. "
+    assert "1999" in pagetext.main_text(f"<p>{prose}The \N{COPYRIGHT SIGN} 1999 notice was in it.</p><p>\N{COPYRIGHT SIGN} 2020 Us</p>")
+    assert "2020" not in pagetext.main_text(f"<p>{prose}</p><p>\N{COPYRIGHT SIGN} 2020 Us</p>")
+
+
+def test_text_rules_decide_most_blocks(data_root):
+    import pyarrow.parquet as pq
+    reasons = Counter(reason for page in pq.read_table(f"{data_root}/sf0.01/pages.parquet").column("html").to_pylist()
+                      for _, reason in pagetext.label_blocks(pagetext.page_blocks(page or "")))
+    assert reasons["text"] > 0.6 * sum(reasons.values()) > 1000
+
+
+def test_long_page_of_short_blocks():
+    page = "<ul>" + "<li>one<p>" * 100_000 + "</ul><p>" + "and so it was with them " * 9 + "</p>"
+    assert pagetext.main_text(page).count("one") == 100_000
+
+
+def test_different_words_never_count_as_equal(spark):
+    # "plumless" and "buckeroo" have the same CRC-32.
+    words = [f"word{i}" for i in range(40)]
+    texts = [" ".join([*words[:20], word, *words[20:34]]) for word in ("plumless", "buckeroo")] + ["plumless", "buckeroo"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {row["n_removed"] for row in substrings.remove_repeated_passages(docs).collect()} == {0}
+    found = neardup.near_duplicates(docs.where("doc_id > 1")).collect()
+    assert all(row["doc_id"] == row["component_id"] for row in found)
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.where("false"), spark.createDataFrame([], "item_id bigint, text string")
     results = [credentials.find_secrets(none), quality.keep_good_documents(none), neardup.near_duplicates(none),
