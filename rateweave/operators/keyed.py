@@ -3,9 +3,12 @@
 A keyed table is a managed Parquet table whose key columns are recorded in
 its table properties.  The catalog does not enforce keys, so every load goes
 through :func:`table_upsert`, which merges stored and incoming rows to one
-row per key (incoming rows win), stages the merged rows in a fresh folder and
-then replaces the table contents from the staged copy.  Loading the same rows
-twice therefore leaves the table unchanged.  Writes assume a single writer.
+row per key (incoming rows win), writes them to a folder of their own and then
+points the table there.  Readers find the old rows until that moment and the
+new ones after it.  A merge that stops part-way leaves the table as it was and
+can simply be run again; loading the same rows twice changes nothing.  Writes
+assume a single writer.  Replaced rows stay on disk until the namespace is
+dropped.
 
 A secondary lookup column is served by laying the table out partitioned by
 that column, so equality filters on it prune whole folders.
@@ -23,6 +26,7 @@ from pyspark.sql import types as T
 from rateweave.session import fresh_dir
 
 KEY_PROPERTY = "rateweave.key"
+_LISTED_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 
 
 def create_namespace(spark: SparkSession, prefix: str = "rateweave") -> str:
@@ -38,8 +42,14 @@ def table_create(spark: SparkSession, name: str, schema: T.StructType, key: Sequ
     """Declare a managed Parquet table with a simple or compound key."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} "
-              f"TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(key)}')")
+    # Partitions are found in the table's folder, not listed in the catalog, so that a merge can switch folders at once.
+    listed = spark.conf.get(_LISTED_PARTITIONS)
+    spark.conf.set(_LISTED_PARTITIONS, "false")
+    try:
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} "
+                  f"TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(key)}')")
+    finally:
+        spark.conf.set(_LISTED_PARTITIONS, listed)
     return name
 
 
@@ -65,7 +75,7 @@ def table_upsert(spark: SparkSession, name: str, updates: DataFrame, order_by: S
     Among incoming rows of one key the greatest ``order_by`` values win (they
     may name extra columns of ``updates`` that the table does not store);
     among stored rows, the table's own greatest values.  The merged rows are
-    written once, into a new table that then takes the old one's name.
+    written once.
     """
     key = table_key(spark, name)
     stored = spark.table(name)
@@ -78,12 +88,22 @@ def table_upsert(spark: SparkSession, name: str, updates: DataFrame, order_by: S
     merged = (current.unionByName(incoming).groupBy(*key)
               .agg(F.max(F.struct(*rank)).alias("_row"))
               .select(*[F.col(c) if c in key else F.col("_row")[c].alias(c) for c in columns]))
-    following = f"{name}_next"
-    layout = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-    table_create(spark, following, stored.schema, key, partition_by=layout[0] if layout else None)
-    merged.select(*columns).write.insertInto(following)
-    table_drop(spark, name)
-    spark.sql(f"ALTER TABLE {following} RENAME TO {name}")
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    folder = f"{_namespace_folder(spark, name)}/{name.rpartition('.')[2]}-{uuid.uuid4().hex}"
+    writer = merged.select(*columns).write.mode("errorifexists")
+    (writer.partitionBy(*partitions) if partitions else writer).parquet(folder)
+    _point_to(spark, name, folder)
+
+
+def _namespace_folder(spark: SparkSession, name: str) -> str:
+    namespace = name.rpartition(".")[0] or spark.catalog.currentDatabase()
+    return spark.catalog.getDatabase(namespace).locationUri.rstrip("/")
+
+
+def _point_to(spark: SparkSession, name: str, folder: str) -> None:
+    """Switch the table to the rows in ``folder``, which is one change in the catalog."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
 
 
 def table_get(spark: SparkSession, name: str, key_values: dict[str, object]) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from rateweave.operators.keyed import create_namespace, namespace_drop, table_truncate, table_upsert
+from rateweave.operators import keyed as keyed_operators
+from rateweave.operators.keyed import create_namespace, namespace_drop, table_create, table_truncate, table_upsert
 from rateweave.plans import feed, keyed
 from rateweave.sources.schemas import REVIEWS
 from rateweave.sources.tables import read_table
@@ -43,6 +45,35 @@ def test_feed_merge_is_idempotent(spark, small_dir):
     assert rows_of(spark.table(name)) == once
 
 
+@pytest.mark.parametrize("partition_by", [None, "stars"])
+def test_stopped_merge_leaves_the_table_and_can_be_repeated(spark, monkeypatch, partition_by):
+    namespace = create_namespace(spark)
+    name = table_create(spark, f"{namespace}.reviews", REVIEWS, ["user_id", "business_id"], partition_by)
+    columns = spark.table(name).columns
+    table_upsert(spark, name, spark.createDataFrame([("r1", "u1", "b1", 1.0), ("r2", "u2", "b1", 2.0)], REVIEWS), ["review_id"])
+    before = rows_of(spark.table(name))
+    updates = spark.createDataFrame([("r3", "u1", "b1", 5.0)], REVIEWS)
+
+    failing = updates.withColumn("stars", F.raise_error(F.lit("stopped while writing")).cast("double"))
+    with pytest.raises(Exception, match="stopped while writing"):
+        table_upsert(spark, name, failing, ["review_id"])
+    assert rows_of(spark.table(name)) == before
+
+    def stop(*_):
+        raise RuntimeError("stopped before the switch")
+    with monkeypatch.context() as patched:
+        patched.setattr(keyed_operators, "_point_to", stop)
+        with pytest.raises(RuntimeError):
+            table_upsert(spark, name, updates, ["review_id"])
+    assert rows_of(spark.table(name)) == before
+
+    table_upsert(spark, name, updates, ["review_id"])
+    assert spark.table(name).columns == columns
+    assert rows_of(spark.table(name).select(*REVIEWS.names)) == [("r2", "u2", "b1", 2.0), ("r3", "u1", "b1", 5.0)]
+    assert rows_of(spark.table(name).where("stars = 5").select("review_id")) == [("r3",)]
+    namespace_drop(spark, namespace)
+
+
 def test_truncate_job_leaves_no_table(spark, small_dir):
     before = {(t.namespace and t.namespace[0], t.name) for t in spark.catalog.listTables()}
     row = keyed.truncate_keyed_table_job(spark, small_dir).first()
