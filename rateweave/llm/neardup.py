@@ -5,8 +5,10 @@ smallest hash of each; empty bins borrow from a bin chosen by hashing
 (optimal densification).  Bins are grouped into bands, and documents that
 agree in a whole band meet in a bucket.  A bucket links its members only to
 its smallest one, so their number grows with the documents, not with the
-pairs.  Documents connected that way form a neighbourhood.  Inside a
-neighbourhood, whole shingle sets are compared, in blocks of bounded size.
+pairs.  Each document is first compared with the smallest one it met, on whole
+shingle sets, which joins most near-copies into parts.  Documents connected by
+buckets form a neighbourhood.  Where one still falls into several parts,
+documents of different parts are compared too, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateweave.llm.components import component_roots
@@ -117,8 +119,8 @@ def sketch_documents(docs: DataFrame, shingle_words: int, sketch: BandSketch) ->
 def bucket_links(sketches: DataFrame) -> DataFrame:
     """Links from each document to the smallest document of every bucket it is in."""
     members = sketches.select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "key"))
-    centres = (members.groupBy("band", "key").agg(F.min("node").alias("other"), F.max("node").alias("_largest"))
-               .where("other < _largest").drop("_largest"))
+    centres = materialize(sketches.sparkSession, members.groupBy("band", "key").agg(
+        F.min("node").alias("other"), F.max("node").alias("_largest")).where("other < _largest").drop("_largest"), "bucket-centres")
     return members.join(centres, ["band", "key"]).where("node <> other").select("node", "other").distinct()
 
 
@@ -149,37 +151,24 @@ def _linked(texts: list[str], shingle_words: int, percent: int) -> np.ndarray:
         label = lower
 
 
-def confirmed_links(docs: DataFrame, sketches: DataFrame, neighbourhoods: DataFrame, shingle_words: int,
-                    percent: int) -> DataFrame:
-    """Links between documents of a neighbourhood whose whole shingle sets are similar enough.
+def links_within(docs: DataFrame, placed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between documents whose whole shingle sets are similar enough, looked for in each group by itself.
 
-    A large neighbourhood is dealt into blocks, and each pair of blocks is
-    compared in a group of its own.  Only enough links to connect what is
-    linked leave a group.
+    ``placed`` has a ``doc_id`` and its ``group`` per row; groups are of bounded
+    size.  Only enough links to connect what is linked leave a group.
     """
-    roots = neighbourhoods.select(F.col("root").alias("node"), "root").distinct()
-    members = neighbourhoods.unionByName(roots).withColumnRenamed("node", "doc_id")
-    members = members.join(sketches.select("doc_id", "n_shingles"), "doc_id")
-    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / _BLOCK_DOCUMENTS, F.sum("n_shingles") / _BLOCK_SHINGLES))
-    sizes = members.groupBy("root").agg(blocks.cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = (members.join(sizes, "root").withColumn("block", block)
-              .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("doc_id", "root", F.least("block", "partner").alias("first"),
-                      F.greatest("block", "partner").alias("second")))
-    group = ["root", "first", "second"]
-    texts = (docs.select("doc_id", "text").join(placed, "doc_id")
-             .repartition(*group).sortWithinPartitions(*group, "doc_id"))
+    texts = (docs.select("doc_id", "text").join(placed, "doc_id").select("group", "doc_id", "text")
+             .repartition("group").sortWithinPartitions("group", "doc_id"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, members in groupby(rows(batches), key=lambda row: row[:3]):
+        for _, members in groupby(rows(batches), key=lambda row: row[0]):
             members = list(members)
-            ids = [row[3] for row in members]
-            found = [(ids[i], ids[j]) for i, j in enumerate(_linked([row[4] for row in members], shingle_words, percent))
+            ids = [row[1] for row in members]
+            found = [(ids[i], ids[j]) for i, j in enumerate(_linked([row[2] for row in members], shingle_words, percent))
                      if i != j]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(side, id_type) for side in zip(*found, strict=True)],
@@ -187,7 +176,60 @@ def confirmed_links(docs: DataFrame, sketches: DataFrame, neighbourhoods: DataFr
 
     spark_type = docs.schema["doc_id"].dataType.simpleString()
     id_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[spark_type]
-    return texts.select(*group, "doc_id", "text").mapInArrow(compare, f"node {spark_type}, other {spark_type}")
+    return texts.mapInArrow(compare, f"node {spark_type}, other {spark_type}")
+
+
+def _blocks_for(rows: Column, shingles: Column) -> Column:
+    """How many blocks hold so many documents and shingles."""
+    return F.ceil(F.greatest(rows / _BLOCK_DOCUMENTS, shingles / _BLOCK_SHINGLES)).cast("int")
+
+
+def star_groups(links: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Groups of each document's smallest bucket centre with the documents around it, cut into blocks."""
+    spark = links.sparkSession
+    around = materialize(spark, links.groupBy("node").agg(F.min("other").alias("centre")).withColumnRenamed("node", "doc_id")
+                         .join(sketches.select("doc_id", "n_shingles"), "doc_id"), "star-members")
+    blocks = materialize(spark, around.groupBy("centre").agg(
+        _blocks_for(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks")), "star-sizes")
+    members = around.join(blocks, "centre").select("doc_id", "centre", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"))
+    centres = blocks.select(F.col("centre").alias("doc_id"), "centre",
+                            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return members.unionByName(centres).select("doc_id", F.struct("centre", "block").alias("group"))
+
+
+def groups_across_parts(neighbourhoods: DataFrame, parts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs of blocks of each neighbourhood that still falls into several parts.
+
+    A large part has blocks of its own, which are not paired with each other;
+    documents of small parts share blocks.  So a neighbourhood costs about the
+    size of its largest part times the number of documents outside it.
+    """
+    spark = neighbourhoods.sparkSession
+    roots = neighbourhoods.select(F.col("root").alias("node"), "root").distinct()
+    members = neighbourhoods.unionByName(roots).withColumnRenamed("node", "doc_id")
+    members = (members.join(parts.select(F.col("node").alias("doc_id"), F.col("root").alias("part")), "doc_id", "left")
+               .withColumn("part", F.coalesce("part", "doc_id")).join(sketches.select("doc_id", "n_shingles"), "doc_id"))
+    members = materialize(spark, members, "neighbours")
+    sizes = members.groupBy("root", "part").agg(F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles"))
+    # Small parts have no owner: they share blocks.
+    owner = F.when(_blocks_for(2 * F.col("docs"), 2 * F.col("shingles")) > 1, F.col("part"))
+    sizes = materialize(spark, sizes.select("root", "part", "docs", "shingles", owner.alias("owner")), "part-sizes")
+    blocks = (sizes.groupBy("root", "owner").agg(_blocks_for(F.sum("docs"), F.sum("shingles")).alias("blocks"),
+                                                 F.count(F.lit(1)).alias("parts")))
+    blocks = materialize(spark, blocks, "block-counts")
+    block = F.struct("owner", "index")
+    others = materialize(spark, blocks.select("root", "owner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("index"))
+                         .groupBy("root").agg(F.collect_list(block).alias("others"))
+                         .join(sizes.groupBy("root").agg(F.count(F.lit(1)).alias("parts")).where("parts > 1"), "root").drop("parts"),
+                         "blocks-to-compare")
+    owned = members.join(sizes.select("root", "part", "owner"), ["root", "part"])
+    dealt = (owned.join(blocks.select("root", F.col("owner").alias("_owner"), "blocks"),
+                        (owned["root"] == blocks["root"]) & F.col("owner").eqNullSafe(F.col("_owner")))
+             .select("doc_id", owned["root"], "owner", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("index")))
+    paired = dealt.join(others, "root").select("doc_id", "root", block.alias("own"), F.explode("others").alias("other"))
+    return (paired.where("own.owner IS NULL OR NOT own.owner <=> other.owner")
+            .select("doc_id", F.struct("root", F.least("own", "other").alias("first"),
+                                       F.greatest("own", "other").alias("second")).alias("group")))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -204,15 +246,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     spark = docs.sparkSession
     sketches = materialize(spark, sketch_documents(docs, shingle_words, sketch or BandSketch.finding(percent)), "sketches")
     usable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    # Of documents with equal sets, the smallest id stands for all.
-    classes = usable.groupBy("content").agg(F.min("doc_id").alias("first_id"))
+    # Of documents with equal sets, the smallest id stands for all.  Stored, as Spark can only then split frequent texts.
+    classes = materialize(spark, usable.groupBy("content").agg(F.min("doc_id").alias("first_id")), "equal-sets")
     leaders = usable.join(classes, (usable["content"] == classes["content"]) & (F.col("doc_id") == F.col("first_id")),
                           "left_semi")
-    neighbourhoods = component_roots(bucket_links(leaders))
-    links = confirmed_links(docs, leaders, neighbourhoods, shingle_words, percent)
-    groups = component_roots(links)
-    named = (classes.join(groups, F.col("first_id") == F.col("node"), "left")
-             .select("content", F.coalesce("root", "first_id").alias("component_id")))
+    candidates = materialize(spark, bucket_links(leaders), "bucket-links")
+    near_centres = materialize(spark, links_within(docs, star_groups(candidates, leaders), shingle_words, percent), "star-links")
+    across = groups_across_parts(component_roots(candidates), component_roots(near_centres), leaders)
+    groups = component_roots(near_centres.unionByName(links_within(docs, across, shingle_words, percent)))
+    named = materialize(spark, classes.join(groups, F.col("first_id") == F.col("node"), "left")
+                        .select("content", F.coalesce("root", "first_id").alias("component_id")), "components")
     linked = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("content"))
     return (sketches.select("doc_id", "n_shingles", linked.alias("content")).join(named, "content", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

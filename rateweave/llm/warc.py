@@ -94,6 +94,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 100
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     repeated = (pages.where(F.octet_length("payload") >= least_revisit_bytes).groupBy("digest")
                 .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+    repeated = materialize(pages.sparkSession, repeated, "repeated-pages")  # so that the join can split a frequent page
     revisits = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
     records = pages.join(repeated, "digest", "left").select(
         F.col("page_id").cast("string"), "url", "payload", "digest", revisits.cast("string").alias("refers_to"))

@@ -277,6 +277,23 @@ def test_main_text_without_markup_for_it():
     assert pagetext.main_text(f"<p>{prose}</p>{tags}") == prose.strip()
 
 
+def test_near_copies_are_not_all_compared_with_each_other(spark, monkeypatch):
+    rng = random.Random(12)
+    base = [f"word{i}" for i in range(150)]
+    texts = []
+    for i in range(600):
+        edited = list(base)
+        edited[rng.randrange(150)] = f"edit{i}"
+        texts.append(" ".join(edited))
+    texts.append(" ".join(base[:130]))  # a partner that isn't similar enough to all others
+    monkeypatch.setattr(neardup, "_BLOCK_DOCUMENTS", 20)
+    sent, groups = [], neardup.groups_across_parts
+    monkeypatch.setattr(neardup, "groups_across_parts", lambda *args: sent.append(groups(*args)) or sent[-1])
+    found = neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {row["component_id"] for row in found.collect()} == {0}
+    assert sent[0].count() < 3 * len(texts)  # comparing all blocks in pairs takes 30 copies of each text
+
+
 def test_broken_tags_and_signs_lose_no_text():
     # Made-up markup with stray and unclosed quotes.
     page = '<article><a title="5" tall">Alpha</a> middle text is here <a title="6" tall">Beta</a> end</article>'
