@@ -15,6 +15,7 @@ from rateweave.llm.textstats import count_of, repeated_lines, repeated_run_words
 from rateweave.plans.outputs import materialize
 
 Measures = Callable[[str], Column]
+_SAMPLED_CHARS = 100_000
 
 # What a text is judged by; each is 0 for a null text.
 TEXT_MEASURES: dict[str, Callable[[Column], Column]] = {
@@ -54,12 +55,14 @@ def of_text(text_col: str = "text") -> Measures:
 
 
 def order_rules(docs: DataFrame, rules: Sequence[QualityRule], measures: Measures = F.col,
-                sample_rows: int = 200) -> list[QualityRule]:
+                sample_rows: int = 200, text_col: str = "text") -> list[QualityRule]:
     """Sort rules by rejected rows per second, measured on the first ``sample_rows`` rows that Spark finds.
 
     The order decides only how long the cascade takes, never its outcome.
+    Texts of over :data:`_SAMPLED_CHARS` characters are passed over, as the
+    sample goes through the driver's memory.
     """
-    rows = docs.take(sample_rows)
+    rows = docs.where(F.coalesce(F.length(text_col), F.lit(0)) <= _SAMPLED_CHARS).take(sample_rows)
     if not rows:
         return list(rules)
     sample = materialize(docs.sparkSession, docs.sparkSession.createDataFrame(rows, docs.schema), "rule-sample")
@@ -82,7 +85,7 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[QualityRule] = BASE_RUL
                         text_col: str = "text") -> DataFrame:
     """The rows whose text passes all rules, with all their columns; null and empty texts go."""
     measures = of_text(text_col)
-    return docs.where(passes(order_rules(docs.select(text_col), rules, measures), measures))
+    return docs.where(passes(order_rules(docs.select(text_col), rules, measures, text_col=text_col), measures))
 
 
 def quality_measures_job(spark: SparkSession, data_dir: str) -> DataFrame:

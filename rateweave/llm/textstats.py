@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BREAKS = "\t\n\x0b\f\r"
-_PACKED_WORDS = 32_767  # at this length, 49 bits are left: two different runs look equal in one text of a million
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -45,9 +45,10 @@ def repeated_run_words(text: Column, length: int = 3) -> Column:
 
     Each run becomes one number with its hash in the upper bits and its
     position in the lower ones, just as many as the text needs.  Once sorted,
-    equal runs are neighbours, so the cost is that of sorting numbers.  In a
-    text of more than :data:`_PACKED_WORDS` words too few bits would be left
-    for the hash, so whole hashes are sorted there, which takes longer.
+    equal runs are neighbours, so the cost is that of sorting numbers.
+    Neighbours with equal bits are compared word by word.  If two of them
+    differ, which takes a very long text or bad luck, whole hashes are sorted
+    instead.
     """
     def covered(words: Column) -> Column:
         runs = F.size(words) - (length - 1)
@@ -63,13 +64,20 @@ def repeated_run_words(text: Column, length: int = 3) -> Column:
             return F.struct(run_hash(i).alias("hash"), i.cast("long").alias("at"))
 
         def positions(codes: Column) -> Column:
+            mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+
             def same(code: Column, j: Column) -> Column:
                 differing = F.call_function("shiftright", code.bitwiseXOR(F.get(codes, j)), bits)
                 return F.coalesce(differing == 0, F.lit(False))
 
-            mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-            return F.sort_array(F.array_compact(F.transform(codes, lambda code, j: F.when(
+            def same_words(code: Column, other: Column) -> Column:
+                at, there = (c.bitwiseAND(mask).cast("int") for c in (code, other))
+                return reduce(Column.__and__, (F.get(words, at + k) == F.get(words, there + k) for k in range(length)))
+
+            mistaken = F.filter(codes, lambda code, j: same(code, j - 1) & ~same_words(code, F.get(codes, j - 1)))
+            found = F.sort_array(F.array_compact(F.transform(codes, lambda code, j: F.when(
                 same(code, j - 1) | same(code, j + 1), code.bitwiseAND(mask)))))
+            return F.when(F.size(mistaken) == 0, found)
 
         def whole_positions(codes: Column) -> Column:
             def same(code: Column, j: Column) -> Column:
@@ -79,8 +87,8 @@ def repeated_run_words(text: Column, length: int = 3) -> Column:
                 same(code, j - 1) | same(code, j + 1), code["at"]))))
 
         places = F.sequence(F.lit(0), F.greatest(runs, F.lit(1)) - 1)
-        repeated = (F.when(F.size(words) <= _PACKED_WORDS, let(F.sort_array(F.transform(places, code)), positions))
-                    .otherwise(let(F.sort_array(F.transform(places, whole_code)), whole_positions)))
+        repeated = F.coalesce(let(F.sort_array(F.transform(places, code)), positions),
+                              let(F.sort_array(F.transform(places, whole_code)), whole_positions))
         # Each run adds the words that the run before it did not cover.
         begin = F.struct(F.lit(0).cast("long").alias("words"), F.lit(-length).cast("long").alias("last"))
         return F.when(runs > 1, F.aggregate(
