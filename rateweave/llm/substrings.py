@@ -27,6 +27,7 @@ ship_with_tasks(__name__)
 
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)  # the differences of these, modulo 21, are all remainders
+_PART_BYTES = 256 << 20
 
 Runs = Callable[[str | None, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -86,14 +87,13 @@ def repeated_runs(texts: DataFrame, runs: Runs, parts: int) -> DataFrame:
             order = np.lexsort((np.arange(len(part)), part))
             borders = np.searchsorted(part[order], np.arange(parts + 1))
             rows = []
-            for number in range(parts):
+            for number in np.flatnonzero(np.diff(borders)):
                 own = order[borders[number]:borders[number + 1]]
-                if len(own):
-                    asked = own[~later[own]]
-                    told = own[later[own]]
-                    rows.append((number, codes[asked].tobytes(), known[asked].tobytes(),
-                                 np.diff(keys[asked], prepend=0).tobytes(), places[asked].tobytes(),
-                                 keys[told].tobytes(), places[told].tobytes()))
+                asked = own[~later[own]]
+                told = own[later[own]]
+                rows.append((number, codes[asked].tobytes(), known[asked].tobytes(),
+                             np.diff(keys[asked], prepend=0).tobytes(), places[asked].tobytes(),
+                             keys[told].tobytes(), places[told].tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[i] for r in rows], pa.binary())
                                                               for i in range(1, 7))],
@@ -121,8 +121,18 @@ def repeated_runs(texts: DataFrame, runs: Runs, parts: int) -> DataFrame:
 
     packed = texts.mapInArrow(
         pack, "part int, codes binary, known binary, keys binary, places binary, known_keys binary, known_places binary")
-    repeated = packed.repartition(parts, "part").mapInArrow(meet, "part int, keys binary, places binary")
-    return repeated.repartition(parts, "part").mapInArrow(_per_text, "key bigint, places array<int>")
+    repeated = packed.repartitionById(parts, "part").mapInArrow(meet, "part int, keys binary, places binary")
+    return repeated.repartitionById(parts, "part").mapInArrow(_per_text, "key bigint, places array<int>")
+
+
+def part_count(docs: DataFrame, part_bytes: int = _PART_BYTES) -> int:
+    """Number of parts for the codes of all texts: at least Spark's own, and more for a larger corpus.
+
+    A task holds all codes of its part, which take about as much memory as the
+    texts behind them, so the parts must not grow with the corpus.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // part_bytes))
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame:
@@ -138,7 +148,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFra
     if window_words < PERIOD:
         raise ValueError(f"window_words must be at least {PERIOD}")
     anchor_words = window_words - PERIOD + 1
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = part_count(docs)
 
     def anchors(text: str | None, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         codes = window_codes(word_codes(plain_words(text)), anchor_words)

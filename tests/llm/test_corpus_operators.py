@@ -176,6 +176,12 @@ def test_repeated_passages_go(docs, texts):
     assert sorted(map(repr, (tuple(r) for r in substrings.remove_repeated_passages(docs).collect()))) == sorted(map(repr, expected))
 
 
+def test_parts_grow_with_the_corpus(spark):
+    texts = spark.createDataFrame([("x" * 1000,), (None,)], "text string").crossJoin(spark.range(100))
+    assert [substrings.part_count(texts, size) for size in (1 << 20, 5000)] == [4, 20]
+    assert substrings.part_count(texts.where("false")) == 4
+
+
 def test_mix_meets_its_targets(docs):
     mix = mixing.DocumentMix(docs, block_words=8)
     rows = mix.taken().collect()
