@@ -16,10 +16,11 @@ vector.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -31,6 +32,8 @@ from rateweave.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _ASSIGNMENT = T.StructType([T.StructField("cluster_id", T.IntegerType()), T.StructField("distance", T.DoubleType())])
+# Points compared with the centroids at once, so that memory doesn't follow the size of Arrow's batches.
+_SLICE = 512
 
 
 @dataclass
@@ -42,6 +45,19 @@ class KMeansModel:
     assigned_to: list[list[float]]
 
 
+def _by_slices(run: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
+    """A function of Arrow lists that gives ``run`` a matrix of at most ``_SLICE`` of them at a time."""
+    def assign(vectors: pa.Array) -> pa.Array:
+        found = []
+        for begin in range(0, len(vectors), _SLICE):
+            part = vectors.slice(begin, _SLICE)
+            found.append(run(part.flatten().to_numpy(zero_copy_only=False).reshape(len(part), -1)))
+        clusters, distances = (np.concatenate([f[i] for f in found]) if found else np.empty(0) for i in (0, 1))
+        return pa.StructArray.from_arrays([pa.array(clusters.astype("int32")), pa.array(distances.astype("float64"))],
+                                          ["cluster_id", "distance"])
+    return F.arrow_udf(assign, _ASSIGNMENT)
+
+
 def _nearest(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the nearest centroid (lowest index on ties) and the squared distance."""
     dist = np.empty((x.shape[0], centroids.shape[0]))
@@ -56,12 +72,10 @@ def kmeans_assign(points: DataFrame, centroids: list[list[float]], features: str
     """Nearest centroid (ties to the lowest number) and distance for every point."""
     centres = np.asarray(centroids, dtype=float)
 
-    def run(vectors: pd.Series) -> pd.DataFrame:
-        x = np.stack(vectors.to_numpy()) if len(vectors) else np.empty((0, centres.shape[1]))
+    def run(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         best, squared = _nearest(x, centres)
-        return pd.DataFrame({"cluster_id": best.astype("int32"), "distance": np.sqrt(squared)})
-    udf = F.pandas_udf(run, _ASSIGNMENT)
-    return points.withColumn("_a", udf(F.col(features))).select(*points.columns, "_a.cluster_id", "_a.distance")
+        return best, np.sqrt(squared)
+    return points.withColumn("_a", _by_slices(run)(F.col(features))).select(*points.columns, "_a.cluster_id", "_a.distance")
 
 
 def kmeans_seed(points: DataFrame, k: int, order_by: str = "item_id", features: str = "features") -> list[list[float]]:
@@ -118,12 +132,10 @@ def final_members(points: DataFrame, model: KMeansModel, features: str = "featur
     """
     assigned_to, centroids = np.asarray(model.assigned_to, dtype=float), np.asarray(model.centroids, dtype=float)
 
-    def run(vectors: pd.Series) -> pd.DataFrame:
-        x = np.stack(vectors.to_numpy()) if len(vectors) else np.empty((0, centroids.shape[1]))
+    def run(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own = _nearest(x, assigned_to)[0]
-        return pd.DataFrame({"cluster_id": own.astype("int32"), "distance": np.linalg.norm(x - centroids[own], axis=1)})
-    udf = F.pandas_udf(run, "cluster_id int, distance double")
-    return points.withColumn("_a", udf(F.col(features))).select(*points.columns, "_a.cluster_id", "_a.distance")
+        return own, np.linalg.norm(x - centroids[own], axis=1)
+    return points.withColumn("_a", _by_slices(run)(F.col(features))).select(*points.columns, "_a.cluster_id", "_a.distance")
 
 
 def centroid_report(assigned: DataFrame, model: KMeansModel) -> DataFrame:
