@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateweave.session import store
 from rateweave.sources.tables import read_table
 
+# Pairs of a business and a reviewer that one task repeats for their cells.
+_TASK_PAIRS = 250_000
+
 
 def business_cells(businesses: DataFrame) -> DataFrame:
     """``business_id`` with each ``state`` and ``category`` cell it counts in; null stands for all.
@@ -39,8 +44,13 @@ def review_cube(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     pairs = store(reviews.groupBy("business_id", "user_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("stars"), F.count("stars").alias("rated")), "reviewer-pairs")
     counted = cells.groupBy("state", "category").agg(F.count(F.lit(1)).alias("n_businesses"))
+    # Reviewers are dealt out before their rows are repeated for every cell, so that a task's cells stay few however many reviews there are.
+    held = cells.groupBy("business_id").agg(F.collect_list(F.struct("state", "category")).alias("cells"))
+    tasks = max(math.ceil(pairs.count() / _TASK_PAIRS), reviews.sparkSession.sparkContext.defaultParallelism)
+    dealt = pairs.join(held, "business_id").drop("business_id").repartition(tasks, "user_id")
     # Reviewers are brought down to one row per cell before they are counted.
-    reviewed = (cells.join(pairs, "business_id").groupBy("state", "category", "user_id")
+    reviewed = (dealt.select("*", F.explode("cells").alias("cell")).select("cell.*", "user_id", "reviews", "stars", "rated")
+                .groupBy("state", "category", "user_id")
                 .agg(F.sum("reviews").alias("reviews"), F.sum("stars").alias("stars"), F.sum("rated").alias("rated"))
                 .groupBy("state", "category").agg(F.sum("reviews").alias("n_reviews"), F.count(F.lit(1)).alias("n_users"),
                                                   (F.sum("stars") / F.nullif(F.sum("rated"), F.lit(0))).alias("avg_stars"))
