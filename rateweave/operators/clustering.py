@@ -16,6 +16,7 @@ vector.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,8 +33,8 @@ from rateweave.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _ASSIGNMENT = T.StructType([T.StructField("cluster_id", T.IntegerType()), T.StructField("distance", T.DoubleType())])
-# Points compared with the centroids at once, so that memory doesn't follow the size of Arrow's batches.
-_SLICE = 512
+# Points compared with the centroids at once, and those in a task, which may all come to it in one Arrow batch.
+_SLICE, _TASK_POINTS = 512, 2048
 
 
 @dataclass
@@ -45,6 +46,12 @@ class KMeansModel:
     assigned_to: list[list[float]]
 
 
+def spread_points(points: DataFrame, at_most: int, id_col: str = "item_id") -> DataFrame:
+    """The points, ``at_most`` so many, in parts of a size that doesn't grow with their number."""
+    parts = max(math.ceil(at_most / _TASK_POINTS), points.sparkSession.sparkContext.defaultParallelism)
+    return points.repartition(parts, id_col)
+
+
 def _by_slices(run: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
     """A function of Arrow lists that gives ``run`` a matrix of at most ``_SLICE`` of them at a time."""
     def assign(vectors: pa.Array) -> pa.Array:

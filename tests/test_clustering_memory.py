@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from rateweave.operators import clustering
+from rateweave.plans import movies
 
 
 def test_assigning_points_needs_little_more_than_the_batch():
@@ -20,3 +21,11 @@ def test_assigning_points_needs_little_more_than_the_batch():
     tracemalloc.stop()
     assert peak < 10e6  # the batch is 48 MB
     assert found.field("cluster_id").to_pylist()[:10] == list(range(10))
+
+
+def test_tasks_get_no_more_points_when_there_are_more(spark):
+    vectors = spark.range(12_000).selectExpr("CAST(id AS string) AS item_id",
+                                             "transform(sequence(1, 600), i -> CAST((id * i) % 7 AS double)) AS features")
+    found = movies.kmeans_assignments(vectors, k=2, max_iter=1)
+    sizes = found.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 12_000 and max(sizes) < 2500
