@@ -33,7 +33,8 @@ ship_with_tasks(__name__)
 
 # How byte-level vocabularies of this kind cut a text before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BLOCK_BYTES = 2 << 20
+# Most text of a block, and as many documents as a smallint can tell apart.
+_BLOCK_BYTES, _BLOCK_DOCS = 2 << 20, 1 << 15
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -158,47 +159,54 @@ def _lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values, kind))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of documents that make up a block each."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, _BLOCK_DOCS):
+            yield from text_slices(batch.slice(begin, _BLOCK_DOCS), "text", _BLOCK_BYTES)
+
+
 def aligned_blocks(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
     """Aligned documents in blocks; ``pairs`` are the block's distinct links and ``held`` counts their documents.
 
-    The arrays ``doc_id`` to ``distinct`` have one entry for each document.
-    ``distinct`` says how many entries of ``link`` (places in ``pairs``) and
-    ``times`` (how often the document has that link) are a document's own.
+    The arrays ``doc_id`` to ``n_links`` have one entry for each document.
+    ``holder`` (places of documents in the block) and ``times`` (how often the
+    document has that link) list all documents of the first pair, then those of
+    the next.  Numbers of documents are smaller than those of pairs, and equal
+    ``times`` stand together, so that little is moved when blocks are joined.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    per_document = [*_MEASURES, "distinct"]
     schema = (f"block bigint, doc_id array<{id_type}>, groups_sha256 array<string>, "
-              + ", ".join(f"{name} array<bigint>" for name in per_document)
-              + ", link array<int>, times array<int>, pairs array<bigint>, held array<int>")
+              + ", ".join(f"{name} array<bigint>" for name in _MEASURES)
+              + ", holder array<smallint>, times array<int>, pairs array<bigint>, held array<int>")
     names = [field.split()[0] for field in schema.split(", ")]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = TokenAligner(ByteLevelTokenizer(byte_level), PieceTokenizer(pieces))
         block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for part in text_slices(batch, "text", _BLOCK_BYTES):
-                texts = part.column("text").to_pylist()
-                usable = np.flatnonzero([bool(text) for text in texts])
-                found = aligner.align([texts[i] for i in usable]) if len(usable) else {}
-                measures = {name: np.zeros(len(texts), np.int64) for name in per_document}
-                digests, links = [""] * len(texts), [np.empty(0, np.int64)] * 4
-                if found:
-                    for name in _MEASURES:
-                        measures[name][usable] = found[name]
-                    for i, groups in zip(usable, found["groups"], strict=True):
-                        digests[i] = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
-                    pairs, place = np.unique(found["a"] * aligner.sizes[1] + found["b"], return_inverse=True)
-                    own, times = np.unique(found["owner"] * max(len(pairs), 1) + place, return_counts=True)
-                    owner, place = np.divmod(own, max(len(pairs), 1))
-                    measures["distinct"][usable] = np.bincount(owner, minlength=len(usable))
-                    links = [place, times, pairs, np.bincount(place, minlength=len(pairs))]
-                whole = np.array([len(texts)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), part.column("doc_id")),
-                     pa.array([digests]), *(_lists(measures[name], whole, pa.int64()) for name in per_document),
-                     *(_lists(values, np.array([len(values)]), pa.int64() if i == 2 else pa.int32())
-                       for i, values in enumerate(links))], names)
-                block += 1
+        for part in _parts(batches):
+            texts = part.column("text").to_pylist()
+            usable = np.flatnonzero([bool(text) for text in texts])
+            found = aligner.align([texts[i] for i in usable]) if len(usable) else {}
+            measures = {name: np.zeros(len(texts), np.int64) for name in _MEASURES}
+            digests, links = [""] * len(texts), [np.empty(0, np.int64)] * 4
+            if found:
+                for name in _MEASURES:
+                    measures[name][usable] = found[name]
+                for i, groups in zip(usable, found["groups"], strict=True):
+                    digests[i] = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                pairs, place = np.unique(found["a"] * aligner.sizes[1] + found["b"], return_inverse=True)
+                own, times = np.unique(place * len(texts) + usable[found["owner"]], return_counts=True)
+                place, holder = np.divmod(own, len(texts))
+                order = np.lexsort((times, place))
+                links = [holder[order], times[order], pairs, np.bincount(place, minlength=len(pairs))]
+            whole = np.array([len(texts)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), part.column("doc_id")),
+                 pa.array([digests]), *(_lists(measures[name], whole, pa.int64()) for name in _MEASURES),
+                 *(_lists(values, np.array([len(values)]), kind)
+                   for values, kind in zip(links, (pa.int16(), pa.int32(), pa.int64(), pa.int32()), strict=True))], names)
+            block += 1
 
     return docs.select("doc_id", "text").mapInArrow(align, schema)
 
@@ -248,19 +256,16 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str) ->
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i].values for name in batch.schema.names if name != "block"}
                 sums = []
-                ends = np.cumsum(row["distinct"].to_numpy())
                 for name in ("best", "docs"):
-                    if row[name] is None:  # a block without links
-                        sums.append(np.zeros(len(ends), np.int64))
-                        continue
-                    value = row[name].to_numpy(zero_copy_only=False).astype(np.int64)
-                    total = np.append(0, np.cumsum(value[row["link"].to_numpy()] * row["times"].to_numpy()))
-                    sums.append(np.diff(total[ends], prepend=0))
+                    sums.append(np.zeros(len(row["doc_id"]), np.int64))
+                    if row[name] is not None:  # the block has links
+                        value = row[name].to_numpy(zero_copy_only=False).astype(np.int64)
+                        np.add.at(sums[-1], row["holder"].to_numpy(), np.repeat(value, row["held"].to_numpy()) * row["times"].to_numpy())
                 yield pa.RecordBatch.from_arrays(
                     [row["doc_id"], *(row[name] for name in _MEASURES), *map(pa.array, sums), row["groups_sha256"]],
                     [field.split()[0] for field in result.split(", ")])
 
-    return (blocks.drop("pairs", "held").join(answers, "block", "left").mapInArrow(finish, result))
+    return blocks.drop("pairs").join(answers, "block", "left").mapInArrow(finish, result)
 
 
 def aligned_tokens_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -85,3 +85,27 @@ def test_no_documents_and_no_texts(spark):
     blank = spark.createDataFrame([(None, None), (1, "")], "doc_id bigint, text string")
     assert {tuple(row) for row in tokenalign.align_tokenizers(blank, *FILES).collect()} == {
         (None, 0, 0, 0, 0, 0, 0, ""), (1, 0, 0, 0, 0, 0, 0, "")}
+
+
+def test_links_are_moved_as_small_numbers_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(tokenalign, "_BLOCK_DOCS", 7)
+    texts = ["red red blue", "blue", None, "", "red", "red red green"] * 4
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    content = [open(path, "rb").read() for path in FILES]
+    blocks = tokenalign.aligned_blocks(docs, *content)
+    assert dict(blocks.dtypes)["holder"] == "array<smallint>"
+    aligner = tokenalign.TokenAligner(tokenalign.ByteLevelTokenizer(content[0]), tokenalign.PieceTokenizer(content[1]))
+    seen = []
+    for row in blocks.orderBy("block").collect():
+        assert len(row.doc_id) <= 7
+        seen += row.doc_id
+        links = iter(zip(row.holder, row.times, strict=True))
+        listed = [(pair, *next(links)) for pair, held in zip(row.pairs, row.held, strict=True) for _ in range(held)]
+        expected = Counter()
+        for place, number in enumerate(row.doc_id):
+            if texts[number]:
+                found = aligner.align([texts[number]])
+                expected.update((int(a) * aligner.sizes[1] + int(b), place) for a, b in zip(found["a"], found["b"], strict=True))
+        assert sorted(listed) == sorted((*link, times) for link, times in expected.items())
+        assert listed == sorted(listed, key=lambda link: (link[0], link[2]))
+    assert seen == list(range(len(texts)))
