@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rateweave.functions.text import field, parse_number, split_fields, trim_blanks
 from rateweave.operators.keyed import create_namespace
+from rateweave.session import store
 
 
 @dataclass(frozen=True)
@@ -49,10 +50,16 @@ def refresh_business_listing(spark: SparkSession, directory_path: str, reviews_p
     namespace = namespace or create_namespace(spark)
     tables = ListingTables(f"{namespace}.business_listing", f"{namespace}.rejected_reviews")
     reviews = checked_reviews(spark.read.schema("value string").text(reviews_path))
-    (reviews.where("reason IS NOT NULL").select("reason", F.col("value").alias("line"))
-     .write.mode("overwrite").saveAsTable(tables.quarantine))
-    rated = (reviews.where("reason IS NULL").groupBy("review_id").agg(F.max(F.struct("business_id", "stars")).alias("r"))
-             .groupBy("r.business_id").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("r.stars").alias("avg_stars")))
+    # Unusable lines go through both groupings one by one, so that the file is read and split only once.
+    rejected = F.when(F.col("reason").isNotNull(),
+                      F.struct(F.monotonically_increasing_id().alias("number"), "reason", F.col("value").alias("line")))
+    fields = [F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in ("review_id", "business_id", "stars")]
+    totals = store(reviews.select(*fields, rejected.alias("rejected"))
+                   .groupBy("review_id", "rejected").agg(F.max(F.struct("business_id", "stars")).alias("r"))
+                   .groupBy("r.business_id", "rejected").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("r.stars").alias("avg_stars")),
+                   "review-totals")
+    totals.where("rejected IS NOT NULL").select("rejected.reason", "rejected.line").write.mode("overwrite").saveAsTable(tables.quarantine)
+    rated = totals.where("rejected IS NULL").drop("rejected")
     listing = directory_details(spark.read.schema("value string").text(directory_path)).join(rated, "business_id", "left")
     (listing.select("business_id", "full_address", "categories", F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"), "avg_stars")
      .write.mode("overwrite").saveAsTable(tables.listing))

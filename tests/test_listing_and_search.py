@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rateweave.operators.relational import join_containing
@@ -23,6 +24,29 @@ def test_listing_from_text_lines(spark, tmp_path):
         ("field_count", "r3^u1^b3^"), ("stars_format", "r4^u1^b3^many"), ("field_count", "r6^u1"), ("field_count", "r7^u1^b3^2^x")}
 
 
+def test_review_lines_are_read_once_and_all_unusable_ones_kept(spark, tmp_path, monkeypatch):
+    plans = []
+    for name in ("parquet", "saveAsTable"):
+        def write(self, *given, real=getattr(DataFrameWriter, name), **named):
+            plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+            return real(self, *given, **named)
+        monkeypatch.setattr(DataFrameWriter, name, write)
+    (tmp_path / "directory.txt").write_text("b1^1 Main St^List(Bars)\n")
+    # Made-up lines: equal unusable ones, an empty one, and a review whose ids are blank.
+    lines = ["r1^u1^b1^4", "r1^u1^b1^2", "broken", "broken", "", "r2^u1^b1^x", "r2^u1^b1^x", " ^u1^ ^5"]
+    (tmp_path / "reviews.txt").write_text("\n".join(lines) + "\n")
+    tables = refresh_business_listing(spark, str(tmp_path / "directory.txt"), str(tmp_path / "reviews.txt"))
+    assert sum(plan.count("FileScan text") for plan in plans) == 2  # one for each file
+    assert [tuple(r) for r in spark.table(tables.listing).collect()] == [("b1", "1 Main St", "List(Bars)", 1, 4.0)]
+    assert sorted(tuple(r) for r in spark.table(tables.quarantine).collect()) == [
+        ("field_count", ""), ("field_count", "broken"), ("field_count", "broken"),
+        ("stars_format", "r2^u1^b1^x"), ("stars_format", "r2^u1^b1^x")]
+    (tmp_path / "none.txt").write_text("")
+    tables = refresh_business_listing(spark, str(tmp_path / "directory.txt"), str(tmp_path / "none.txt"))
+    assert [tuple(r) for r in spark.table(tables.listing).collect()] == [("b1", "1 Main St", "List(Bars)", 0, None)]
+    assert spark.table(tables.quarantine).count() == 0
+
+
 def test_substring_join_matches_a_loop(spark):
     rng = random.Random(6)
     letters = "aabbcé🙂 "
